@@ -64,10 +64,11 @@ def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
 def _compare(films: DataFrame) -> DataFrame:
     """Complete each affected film from its ``old`` row, and keep it if anything differs."""
     old = F.col("old")
+    facts = [name for name in _HISTORY_INPUTS if name != "id"]
     totals = [name for names in _TOTALS.values() for name in names]
     is_gone = F.col("is_updated").isNotNull() & F.col("new").isNull()
     films = films.withColumns(
-        {name: F.coalesce(F.col("new")[name], old[name]) for name in _HISTORY_INPUTS if name != "id"}
+        {name: F.when(F.col("is_updated"), F.col("new")[name]).otherwise(old[name]) for name in facts}
         | {name: F.when(~is_gone, F.coalesce(name, old[name])) for name in totals}
     )
 
@@ -81,7 +82,7 @@ def _compare(films: DataFrame) -> DataFrame:
     )
     return (
         films.withColumn("change", change)
-        .where(F.col("change").isNotNull() | (~is_gone & differs(list(_HISTORY_INPUTS))))
+        .where(F.col("change").isNotNull() | (~is_gone & differs(facts)))
         .select(*_HISTORY_INPUTS, *totals, "change")
     )
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from operator import add
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from reelcast.sources import files
@@ -24,6 +26,9 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
+# The most partitions whose partial results one task adds up.
+_FAN_IN = 32
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application.
@@ -49,6 +54,27 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def add_up(partials: RDD[Result]) -> Result:
+    """The sum of all elements, formed in as many levels as it takes to keep each task's share small."""
+    return partials.treeReduce(add, max(math.ceil(math.log(partials.getNumPartitions(), _FAN_IN)), 1))
+
+
+def add_up_by_key(partials: RDD[tuple[int, Result]], key_count: int, fan_in: int = _FAN_IN) -> RDD[tuple[int, Result]]:
+    """The same for each of a few keys, all of which occur in every partition."""
+    partitions = partials.getNumPartitions()
+
+    def by_partition(number: int, pairs: Iterator[tuple[int, Result]]) -> Iterator[tuple[tuple[int, int], Result]]:
+        return (((key, number), value) for key, value in pairs)
+
+    sums, groups = partials.mapPartitionsWithIndex(by_partition), partitions
+    while True:
+        groups = math.ceil(groups / fan_in)
+        coarser = sums.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
+        sums = coarser.reduceByKey(add, min(partitions, groups * key_count), lambda key: key[1] * key_count + key[0])
+        if groups == 1:
+            return sums.map(lambda pair: (pair[0][0], pair[1]))
+
+
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

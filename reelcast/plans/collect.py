@@ -20,7 +20,9 @@ from reelcast.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def collect(listings: DataFrame, fetches: DataFrame, output: str, popularity_pages: int = POPULARITY_PAGES) -> DataFrame:
+def collect(
+    listings: DataFrame, fetches: DataFrame, output: str, popularity_pages: int = POPULARITY_PAGES
+) -> DataFrame:
     """Flatten the candidates' latest documents and keep the films with known budget and revenue.
 
     Publishes ``films`` and ``films_csv``, logs a summary and returns the films.

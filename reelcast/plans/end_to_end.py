@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 STAGES = ("flatten", "engineer", "train", "score")
 
 
+class StageNotReady(RuntimeError):
+    """A stage was asked for before the one it reads from was finished."""
+
+
 @dataclass(frozen=True)
 class ForecastRun:
     """A run that keeps each stage's output under ``folder``, where the next stage reads it.
@@ -48,7 +52,7 @@ class ForecastRun:
         """Run one stage, whether or not it is finished."""
         before = _stage_before(stage)
         if before and not self.is_finished(before):
-            raise RuntimeError(f"Stage '{stage}' needs stage '{before}' to be finished.")
+            raise StageNotReady(f"Stage '{stage}' needs stage '{before}' to be finished.")
         work = {"flatten": self._flatten, "engineer": self._engineer, "train": self._train, "score": self._score}
         log.info("Running stage '%s'.", stage)
         with new_version(self.spark, self._receipts(stage), after=self._receipt(before).number if before else None):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reelcast import schemas
 from reelcast.catalogue.updates import (
@@ -13,7 +13,7 @@ from reelcast.catalogue.updates import (
     history_table,
     is_removed,
 )
-from reelcast.films import has_amounts
+from reelcast.sources.film_tables import current_films
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.workspace import materialize
 
@@ -31,14 +31,6 @@ def upsert(films: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
     return current_films(films.sparkSession, table_path).select(*schemas.FILM.names, "update_id")
 
 
-def current_films(spark: SparkSession, table_path: str) -> DataFrame:
-    """The films of a stored table whose latest version has known amounts.
-
-    The other versions stay in the table, so that an older one arriving late cannot bring a film back.
-    """
-    return KeyedTable(spark, table_path, ["id"]).read().where(has_amounts())
-
-
 def refresh_history(films: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge the effects of updates into a stored history table, which starts from ``films``.
 

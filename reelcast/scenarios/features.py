@@ -106,18 +106,17 @@ TALENT_FEATURES = (
 def with_plan_features(scenarios: DataFrame) -> DataFrame:
     """Add ``PLAN_FEATURES``: the options with their defaults, and then the same rules as for real films."""
     planned = scenarios.withColumns({feature: or_default(*option) for feature, option in OPTIONS.items()})
-    budget = budget_features()
-    return planned.withColumns(
-        {
-            **budget,
-            "log_budget": or_default(budget["log_budget"]),
-            **calendar_features(),
-            **rating_flags(F.col("certification")),
-            **marketing_features(OPTIONS),
-            "num_videos": F.col("num_trailers") + 1,
-            "has_popular_composer": crew_features(OPTIONS)["has_popular_composer"],
-        }
-    )
+    derived = {
+        **budget_features(),
+        **calendar_features(),
+        **rating_flags(F.col("certification")),
+        **marketing_features(OPTIONS),
+        "num_videos": F.col("num_trailers") + 1,
+        "has_popular_composer": crew_features(OPTIONS)["has_popular_composer"],
+    }
+    # A form can hold negative amounts, which have no logarithm.
+    logs = {name: or_default(derived[name]) for name in ("log_budget", "log_translations")}
+    return planned.withColumns(derived | logs)
 
 
 def content_features() -> NamedColumns:

@@ -1,0 +1,31 @@
+"""Open a raw film table in any of the forms that jobs leave it in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelcast import schemas
+from reelcast.films import has_amounts
+from reelcast.sources.csv_files import read_csv
+from reelcast.sources.keyed_table import KeyedTable
+from reelcast.sources.tables import read_table
+from reelcast.sources.versions import current_version
+
+
+def read_films(spark: SparkSession, path: str) -> DataFrame:
+    """The films in Parquet files, in a published Parquet or CSV table, or in a table that takes upserts."""
+    version = current_version(spark, path)
+    form = version.notes.get("format") if version else None
+    if form == "csv":
+        return read_csv(spark, path, schemas.FILM)
+    if form == "keyed":
+        return schemas.conform(current_films(spark, path), schemas.FILM, path)
+    return read_table(spark, path, schemas.FILM)
+
+
+def current_films(spark: SparkSession, path: str) -> DataFrame:
+    """The films of a table that takes upserts, if their latest version has known amounts.
+
+    The other versions stay in the table, so that an older one arriving late cannot bring a film back.
+    """
+    return KeyedTable(spark, path, ["id"]).read().where(has_amounts())

@@ -93,7 +93,7 @@ class KeyedTable:
         return self.spark.read.schema(T.StructType.fromJson(version.notes["schema"])).parquet(version.folder)
 
     def _write(self, rows: DataFrame, **notes: object) -> None:
-        with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), key=self.key, **notes) as folder:
+        with new_version(self.spark, self.path, format="keyed", schema=rows.schema.jsonValue(), **notes) as folder:
             rows.write.parquet(folder)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcast import schemas
 from reelcast.collection.extraction import ALL_EXTRACTORS, extract_each
 from reelcast.collection.progress import daily_outcomes
-from reelcast.plans.maintain import current_films
 from reelcast.sources.documents import FETCH_ORDER
+from reelcast.sources.film_tables import current_films
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.streaming.runner import start
 

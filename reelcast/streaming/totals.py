@@ -45,7 +45,9 @@ class FilmTotals:
         """The stored totals."""
         return KeyedTable(spark, f"{output}/{self.name}", self.key)
 
-    def maintain(self, films: DataFrame, updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    def maintain(
+        self, films: DataFrame, updates: DataFrame, output: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Start from the totals of ``films``, which must stay as they are, and follow the stream of ``updates``."""
         spark = films.sparkSession
         films = as_first_versions(films.select("id", *self.film_columns))
@@ -55,7 +57,9 @@ class FilmTotals:
         applied = KeyedTable(spark, f"{output}/applied_updates", ["id"]).created(films.schema)
         return start(updates.select(*films.columns), partial(self._apply, films, applied, totals), output, interval)
 
-    def _apply(self, films: DataFrame, applied: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    def _apply(
+        self, films: DataFrame, applied: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int
+    ) -> None:
         versions = restrict(films.unionByName(applied.read()), batch.select("id").distinct())
         with (
             cached(latest_updates(versions)) as current,
@@ -72,10 +76,12 @@ class FilmTotals:
         taken_out = leaving.withColumns({name: -F.col(name) for name in leaving.columns if name not in self.key})
         with cached(self._summed(arriving.unionByName(taken_out))) as differences:
             touched = restrict(totals.read(), differences.select(*self.key))
-            totals.merge(self._summed(touched.unionByName(differences)), delete_if=F.col(self.size) == 0, batch_id=batch_id)
+            shifted = self._summed(touched.unionByName(differences))
+            totals.merge(shifted, delete_if=F.col(self.size) == 0, batch_id=batch_id)
 
     def _summed(self, shares: DataFrame) -> DataFrame:
-        return shares.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in shares.columns if name not in self.key))
+        sums = (F.sum(name).alias(name) for name in shares.columns if name not in self.key)
+        return shares.groupBy(*self.key).agg(*sums)
 
 
 def _month_shares(films: DataFrame) -> DataFrame:
@@ -95,8 +101,20 @@ def _credit_shares(films: DataFrame) -> DataFrame:
     )
 
 
-MONTH_COUNTS = FilmTotals("months", ("budget", "revenue", "release_date"), _month_shares, ("month_start",), "film_count")
-PERSON_TOTALS = FilmTotals("people", ("revenue", *CREDIT_COLUMNS), _credit_shares, ("role", "name"), "credits")
+MONTH_COUNTS = FilmTotals(
+    name="months",
+    film_columns=("budget", "revenue", "release_date"),
+    shares=_month_shares,
+    key=("month_start",),
+    size="film_count",
+)
+PERSON_TOTALS = FilmTotals(
+    name="people",
+    film_columns=("revenue", *CREDIT_COLUMNS),
+    shares=_credit_shares,
+    key=("role", "name"),
+    size="credits",
+)
 
 
 def read_profiles(spark: SparkSession, output: str) -> DataFrame:
