@@ -16,79 +16,77 @@ from reelcast.functions.columns import or_default
 from reelcast.functions.text import is_filled
 from reelcast.operators.joins import lookup
 from reelcast.session import shuffle_partitions
-from reelcast.sources.workspace import IterationState, cached, materialize
+from reelcast.sources.workspace import Scratch, cached, materialize
 
-_PERSON = ["role", "name"]
+# Each role and the column that names its person.
+_ROLES = {"director": "director_name", "lead": "actor_1_name"}
 
+# About 20 iterations are usual.
+_MAX_ITERATIONS = 1000
 
-def talent_effects(
-    films: DataFrame, penalty: float = 1.0, tolerance: float = 5e-4, max_iterations: int = 1000
-) -> DataFrame:
+
+def talent_effects(films: DataFrame, penalty: float = 1.0, tolerance: float = 5e-4) -> DataFrame:
     """Per ``role`` and ``name``, the ``film_count`` and the factor by which the person multiplies the return.
 
     No effect is further than ``tolerance`` from the exact solution: each diagonal entry of the
     system exceeds the rest of its row by ``penalty``, so the largest residual bounds the error.
     """
     log_return = F.log1p("revenue") - F.log1p("budget")
-    teams = films.where(has_amounts()).groupBy("director_name", "actor_1_name")
+    teams = films.where(has_amounts()).groupBy(*_ROLES.values())
     teams = materialize(teams.agg(F.count("*").alias("films"), F.sum(log_return).alias("log_return")), "teams")
-    film_total, return_total = teams.agg(F.sum("films"), F.sum("log_return")).first()
-    mean_return = return_total / film_total if film_total else 0.0
-    films_per_share = (film_total or 0) // (4 * shuffle_partitions(films.sparkSession)) + 1
-
-    links = _links(teams)
-    people = links.groupBy(*_PERSON).agg(
-        F.sum("films").alias("film_count"),
-        F.sum(F.col("log_return") - mean_return * F.col("films")).alias("residual"),
-        F.ceil(F.sum("films") / films_per_share).alias("shares"),
+    people = materialize(_people(teams), "people")
+    with cached(_links(teams, people)) as links, Scratch(films.sparkSession) as scratch:
+        solved = _solve(people.drop("role", "name"), links, penalty, tolerance * penalty, scratch)
+        multipliers = solved.select("person", F.exp("effect").alias("return_multiplier"))
+        named = people.join(multipliers, "person").select("role", "name", "film_count", "return_multiplier")
+        return materialize(named, "talent-effects")
+
+
+def _people(teams: DataFrame) -> DataFrame:
+    """Per person a number, the summed centred return, and over how many ``shares`` the links are spread."""
+    film_total, return_total = teams.agg(or_default(F.sum("films"), 1), or_default(F.sum("log_return"))).first()
+    films_per_share = film_total / (4 * shuffle_partitions(teams.sparkSession))
+    members = F.create_map(*(part for role, column in _ROLES.items() for part in (F.lit(role), F.col(column))))
+    return (
+        teams.select(F.explode(members).alias("role", "name"), "films", "log_return")
+        .where(is_filled(F.col("name")))
+        .groupBy("role", "name")
+        .agg(
+            F.sum("films").alias("film_count"),
+            F.sum(F.col("log_return") - return_total / film_total * F.col("films")).alias("residual"),
+            F.ceil(F.sum("films") / films_per_share).alias("shares"),
+        )
+        .withColumn("person", F.monotonically_increasing_id())
     )
-    people = materialize(people, "people")
-    with cached(_spread(links, people)) as spread_links:
-        solved = _solve(people, spread_links, penalty, tolerance * penalty, max_iterations)
-    return solved.select(*_PERSON, "film_count", F.exp("effect").alias("return_multiplier"))
 
 
-def _links(teams: DataFrame) -> DataFrame:
-    """Each team seen from both sides: a person, the partner and what they made together."""
+def _links(teams: DataFrame, people: DataFrame) -> DataFrame:
+    """Each full team seen from both sides, partitioned once for all iterations."""
+    for role, column in _ROLES.items():
+        numbered = people.where(F.col("role") == role).withColumnRenamed("name", column)
+        numbered = numbered.select(column, F.struct("person", "shares").alias(role))
+        teams = lookup(teams, numbered, [column], spread_by=list(_ROLES.values()), how="inner")
 
-    def side(role: str, name: str, partner_role: str, partner: str) -> Column:
-        return F.struct(
-            F.lit(role).alias("role"),
-            F.col(name).alias("name"),
-            F.lit(partner_role).alias("partner_role"),
-            F.col(partner).alias("partner"),
-        )
+    def side(own: str, other: str) -> Column:
+        partner = F.col(other)["person"]
+        share = F.pmod(F.xxhash64(partner), F.col(own)["shares"])
+        return F.struct(F.col(own)["person"].alias("person"), share.alias("share"), partner.alias("partner"))
 
-    sides = F.array(
-        side("director", "director_name", "lead", "actor_1_name"),
-        side("lead", "actor_1_name", "director", "director_name"),
-    )
-    return teams.select(F.inline(sides), "films", "log_return").where(is_filled(F.col("name")))
-
-
-def _spread(links: DataFrame, people: DataFrame) -> DataFrame:
-    """Divide a prolific person's links into shares, and partition them once for all iterations."""
-    links = links.where(is_filled(F.col("partner")))
-    return (
-        lookup(links, people.select(*_PERSON, "shares"), _PERSON, spread_by=["partner"], how="inner")
-        .withColumn("share", F.pmod(F.xxhash64("partner"), F.col("shares")))
-        .select(*_PERSON, "share", "partner_role", "partner", "films")
-        .repartition(shuffle_partitions(links.sparkSession), *_PERSON, "share")
-    )
+    links = teams.select(F.inline(F.array(side("director", "lead"), side("lead", "director"))), "films")
+    return links.repartition(shuffle_partitions(teams.sparkSession), "person", "share")
 
 
-def _solve(people: DataFrame, links: DataFrame, penalty: float, max_residual: float, max_iterations: int) -> DataFrame:
+def _solve(people: DataFrame, links: DataFrame, penalty: float, max_residual: float, scratch: Scratch) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal. An ``_image`` is the matrix times a vector."""
     diagonal = F.col("film_count") + penalty
     guess = F.col("residual") / diagonal
     state = people.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
-    store = IterationState("talent-effects")
     step, last_norm = 1.0, float("inf")
 
-    for _ in range(max_iterations):
+    for _ in range(_MAX_ITERATIONS):
         products = Observation()
-        state = store.advance(
-            state.join(_sum_over_partners(state, guess, links), _PERSON, "left")
+        multiplied = (
+            state.join(_sum_over_partners(state, guess, links).hint("shuffle_hash"), "person", "left")
             .withColumn("guess_image", F.col("residual") + or_default("from_partners"))
             .drop("from_partners")
             .observe(
@@ -98,6 +96,8 @@ def _solve(people: DataFrame, links: DataFrame, penalty: float, max_residual: fl
                 F.sum(guess * F.col("guess_image")).alias("curvature"),
             )
         )
+        state = scratch.materialize(multiplied, "solver-state")
+        scratch.clear(keep_newest=1)
         if products.get["worst"] <= max_residual:
             return state
 
@@ -114,14 +114,14 @@ def _solve(people: DataFrame, links: DataFrame, penalty: float, max_residual: fl
                 "residual": F.col("residual") - step * direction_image,
             }
         )
-    raise RuntimeError(f"Talent effects did not converge in {max_iterations} iterations.")
+    raise RuntimeError(f"Talent effects did not converge in {_MAX_ITERATIONS} iterations.")
 
 
 def _sum_over_partners(state: DataFrame, value: Column, links: DataFrame) -> DataFrame:
     """Per person, the sum of the partners' ``value`` over their common films."""
     shares = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     return (
-        links.join(state.select(*_PERSON, value.alias("value"), shares), [*_PERSON, "share"])
-        .groupBy(F.col("partner_role").alias("role"), F.col("partner").alias("name"))
+        links.join(state.select("person", value.alias("value"), shares).hint("shuffle_hash"), ["person", "share"])
+        .groupBy(F.col("partner").alias("person"))
         .agg(F.sum(F.col("films") * F.col("value")).alias("from_partners"))
     )

@@ -74,8 +74,10 @@ def company_mentions(films: DataFrame) -> DataFrame:
     """How often each company is named. The joined text is split at every comma, also within a name."""
     return (
         films.select(F.explode(F.split("production_companies", ",")).alias("piece"))
+        .groupBy("piece")
+        .count()
         .groupBy(strip_space(F.col("piece")).alias("company"))
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.sum("count").alias("mentions"))
         .where(F.col("company") != "")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.features.history import ROLE_COLUMNS, mean_prior_revenue, track_record
 from reelcast.films import usable_films
+from reelcast.functions.columns import agrees_with
 from reelcast.functions.text import is_filled
 from reelcast.operators.joins import restrict
 from reelcast.operators.ranking import latest_per_key
@@ -71,18 +72,14 @@ def _compare(films: DataFrame) -> DataFrame:
         {name: F.when(F.col("is_updated"), F.col("new")[name]).otherwise(old[name]) for name in facts}
         | {name: F.when(~is_gone, F.coalesce(name, old[name])) for name in totals}
     )
-
-    def differs(names: list[str]) -> Column:
-        return F.struct(*names) != F.struct(*(old[name].alias(name) for name in names))
-
     change = (
         F.when(is_gone, F.when(old.isNotNull(), "removed"))
         .when(old.isNull(), "added")
-        .when(differs(totals), "changed")
+        .when(~agrees_with(old, totals), "changed")
     )
     return (
         films.withColumn("change", change)
-        .where(F.col("change").isNotNull() | (~is_gone & differs(facts)))
+        .where(F.col("change").isNotNull() | (~is_gone & ~agrees_with(old, facts)))
         .select(*_HISTORY_INPUTS, *totals, "change")
     )
 

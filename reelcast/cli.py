@@ -20,6 +20,7 @@ from reelcast.sources.csv_files import publish_csv, read_csv_records
 from reelcast.sources.documents import read_document_files
 from reelcast.sources.film_tables import read_films
 from reelcast.sources.tables import publish, read_stream, read_table
+from reelcast.sources.workspace import scratch_scope
 from reelcast.streaming import fetches, forecasts, totals
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
@@ -223,7 +224,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelcast").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.job(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope(spark):
+            args.job(spark, args)
     except (FileNotFoundError, NoTrainingFilms, schemas.SchemaError, StageNotReady) as mistake:
         raise SystemExit(f"reelcast: {mistake}") from mistake

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast import schemas
-from reelcast.functions.columns import flag, total
+from reelcast.functions.columns import flag, named, total
 from reelcast.functions.text import filled_or
 
 OK = "ok"
 REQUIRED = ("id", "budget", "revenue")
 
-# One field and the comma after it: group 1 is the text between quotes, group 2 an unquoted text.
-_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|(?!")([^,]*+)),'
-_WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0*)?\z"
-_REAL_NUMBER = r"\A([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_NUMBER = r"[+-]?+\d++(?:\.0*+)?+"
+_REAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -30,37 +29,45 @@ def type_records(records: DataFrame) -> DataFrame:
     missing id or amount or a number that does not fit its type, and else 'ok'. The film columns
     are null unless it is 'ok'.
     """
-    line = F.concat("csv_text", F.lit(","))
-    well_shaped = line.rlike(rf"\A(?:{_FIELD}){{{len(schemas.FILM)}}}\z")
-    fields = F.zip_with(
-        F.regexp_extract_all(line, F.lit(_FIELD), 1),
-        F.regexp_extract_all(line, F.lit(_FIELD), 2),
-        lambda quoted, plain: filled_or(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain), None),
-    )
+    text = F.col("csv_text")
+    well_written = text.rlike(rf"\A{','.join(map(_pattern_of, schemas.FILM))}\z")
+    well_shaped = text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(schemas.FILM) - 1}}}\z")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
 
-    texts = {field.name: F.get("_fields", place) for place, field in enumerate(schemas.FILM)}
-    film = F.struct(*(_typed(texts[field.name], field.dataType).alias(field.name) for field in schemas.FILM))
-    misfits = total(
-        flag(F.col("_film")[field.name].isNull() & (texts[field.name].isNotNull() | (field.name in REQUIRED)))
-        for field in schemas.FILM
-        if field.dataType != schemas.TEXT
-    )
-    status = F.when(F.col("_fields").isNull(), "bad_shape").when(misfits > 0, "bad_value").otherwise(OK)
+    values, overflows = {}, []
+    for place, field in enumerate(schemas.FILM):
+        written = F.col("_fields")[place]
+        values[field.name] = _value_of(written, field.dataType)
+        if field.dataType != schemas.TEXT:
+            overflows.append(flag(F.col(field.name).isNull() & ~written.isin("", '""')))
+
+    is_ok = F.col("_fields").isNotNull() & (total(overflows) == 0)
+    if_ok = {name: F.when(F.col("status") == OK, F.col(name)) for name in values}
     return (
-        records.where(~F.col("csv_text").startswith("id,"))
-        .withColumn("_fields", F.when(well_shaped, fields))
-        .withColumn("_film", film)
-        .withColumn("status", status)
-        .withColumn("_film", F.when(F.col("status") == OK, F.col("_film")))
-        .select(*records.columns, "status", "_film.*")
+        records.where(~text.startswith("id,"))
+        .withColumn("_fields", F.when(well_written, fields))
+        .withColumns(values)
+        .withColumn("status", F.when(is_ok, OK).when(well_shaped, "bad_value").otherwise("bad_shape"))
+        .select(*records.columns, "status", *named(if_ok))
     )
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
-    """The field's value; null if the text is not a plain decimal number within the type's range."""
+def _pattern_of(field: T.StructField) -> str:
+    """How the field may be written."""
+    if field.dataType == schemas.TEXT:
+        return _ANY_FIELD
+    number = _REAL_NUMBER if field.dataType == schemas.DOUBLE else _WHOLE_NUMBER
+    choices = [number, f'"{number}"'] if field.name in REQUIRED else [number, f'"{number}"', '""', ""]
+    return f"(?:{'|'.join(choices)})"
+
+
+def _value_of(written: Column, kind: T.DataType) -> Column:
+    """The value of a well-written field; null if it is empty or beyond the type's range."""
     if kind == schemas.TEXT:
-        return text
+        unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+        return filled_or(F.when(written.startswith('"'), unquoted).otherwise(written), None)
+    digits = filled_or(F.btrim(written, F.lit('"')), None)
     if kind == schemas.DOUBLE:
-        number = F.regexp_extract(text, _REAL_NUMBER, 1).try_cast(kind)
+        number = digits.try_cast(kind)
         return F.when(F.abs(number) < float("inf"), number)
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(kind)
+    return F.substring_index(digits, ".", 1).try_cast(kind)

@@ -19,7 +19,7 @@ from reelcast.functions.dates import iso_time, strict_date, utc_day
 from reelcast.functions.lists import count_entries, first_entry, has_entry, join_entries
 from reelcast.functions.text import is_filled
 from reelcast.operators.ranking import latest_per_key
-from reelcast.sources.documents import FETCH_ORDER, good_documents
+from reelcast.sources.documents import FETCH_ORDER, failure_reason, with_document
 
 # Release types that stand for a limited and a general cinema release.
 CINEMA_RELEASE_TYPES = (2, 3)
@@ -162,16 +162,31 @@ def reach(document: Column) -> NamedColumns:
 ALL_EXTRACTORS = (basics, name_lists, director_and_cast, crew, us_certification, trailer_timing, reach)
 
 
-def extract_each(fetches: DataFrame, *extractors: Extractor) -> DataFrame:
-    """The extractors' columns for every fetch that brought a document."""
+def judge_and_extract(fetches: DataFrame, *extractors: Extractor) -> DataFrame:
+    """Every fetch with the extractors' columns in place of its body, and the ``reason`` if it has no document."""
     members = {member for extractor in extractors for member in extractor.members}
     columns = [column for extractor in extractors for column in named(extractor.columns(F.col("document")))]
-    return good_documents(fetches, members).select("id", *FETCH_ORDER, *columns)
+    return with_document(fetches, members).select("*", failure_reason().alias("reason"), *columns).drop("document")
+
+
+def successes(judged: DataFrame) -> DataFrame:
+    """The rows of :func:`judge_and_extract` that have a document, with the film's id as ``id``."""
+    return judged.where(F.col("reason").isNull()).drop("reason", "http_status").withColumnRenamed("film_id", "id")
+
+
+def failures(judged: DataFrame) -> DataFrame:
+    """The other rows, once each and without film columns."""
+    return judged.where(F.col("reason").isNotNull()).drop(*schemas.FILM.names).distinct()
+
+
+def latest_successes(judged: DataFrame) -> DataFrame:
+    """Per film, the success of its latest fetch. A later failed fetch never hides it."""
+    return latest_per_key(successes(judged), ["id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
 def extract_latest(fetches: DataFrame, *extractors: Extractor) -> DataFrame:
-    """One row per film, from its latest document. A later failed fetch never hides it."""
-    return latest_per_key(extract_each(fetches, *extractors), ["id"], FETCH_ORDER).drop(*FETCH_ORDER)
+    """The extractors' columns for each film, from its latest document."""
+    return latest_successes(judge_and_extract(fetches, *extractors))
 
 
 def flatten_documents(fetches: DataFrame) -> DataFrame:

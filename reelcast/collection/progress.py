@@ -19,12 +19,6 @@ def _with_amounts(fetches: DataFrame) -> DataFrame:
     return with_document(fetches, ["budget", "revenue"]).select("*", "document.budget", "document.revenue")
 
 
-def failed_fetches(fetches: DataFrame) -> DataFrame:
-    """Each fetch that brought no document, once, with the ``reason`` in place of its body."""
-    judged = with_document(fetches).withColumn("reason", failure_reason()).drop("document")
-    return judged.where(F.col("reason").isNotNull()).distinct()
-
-
 def daily_outcomes(fetches: DataFrame) -> DataFrame:
     """Distinct fetches per UTC day and outcome. Works on a table and on a stream."""
     outcome = F.coalesce(failure_reason(), F.when(has_amounts(), "complete").otherwise("no_amounts"))

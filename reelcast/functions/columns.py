@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def or_default(value: Column | str, default: object = 0) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def agrees_with(record: Column, names: Iterable[str]) -> Column:
+    """Whether the named columns equal those fields of a struct. Nulls equal each other."""
+    return reduce(and_, (F.col(name).eqNullSafe(record[name]) for name in names), F.lit(True))
+
+
 def total(values: Iterable[Column]) -> Column:
     """The row-wise sum; null if any value is."""
     return reduce(add, values)

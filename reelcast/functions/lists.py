@@ -40,4 +40,5 @@ def join_entries(entries: Column, first: int | None = None) -> Column:
 
 def codes_that_apply(rules: Mapping[str, Column]) -> Column:
     """The keys of the rules whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, code) for code, condition in rules.items())))
+    # Unlike array_compact, array_remove keeps the conditions in generated code.
+    return F.array_remove(F.array(*(F.when(condition, code).otherwise("") for code, condition in rules.items())), "")

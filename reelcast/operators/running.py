@@ -1,7 +1,7 @@
 """Running aggregates over the earlier rows of a group, without sorting any group in one task.
 
 Each segment of the sort order (see :mod:`reelcast.operators.segments`) is accumulated on its own.
-What a group has gathered in earlier segments is carried in from a table with at most one row per
+What a group has gathered in earlier segments is carried in from a table with one row per
 cut. The rows themselves are shuffled once. They are scanned several times, so a costly input
 should be materialized first.
 """
@@ -9,11 +9,12 @@ should be materialized first.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.functions.columns import named, or_default
+from reelcast.functions.columns import agrees_with, named, or_default
 from reelcast.operators.segments import SEGMENT, Segments
 
 
@@ -31,25 +32,28 @@ def with_prior_sums(
     Rows equal in ``order`` follow ``tiebreak``, which must tell them apart. With ``strict``, they
     are not earlier than each other; the values should then be integers or decimals.
     """
-    segments = Segments.of(rows, [*group, *order, *tiebreak])
-    source = segments.assign(rows)
-    result = _accumulate(source, source, segments, group, sums, F.sum, _add)
-    if strict:
-        tied = {f"_tied_{name}": value for name, value in sums.items()}
-        result = _accumulate(result, source, segments, [*group, *order], tied, F.sum, _add)
-        result = result.withColumns({name: F.col(name) - F.col(f"_tied_{name}") for name in sums}).drop(*tied)
-    return result.drop(SEGMENT)
+    segments = Segments.of(rows, group, [*order, *tiebreak])
+    if not strict:
+        return _accumulate(rows, segments, [_Running(group, sums)], F.sum, _add)
+    tied = {f"_tied_{name}": value for name, value in sums.items()}
+    both = _accumulate(rows, segments, [_Running(group, sums), _Running([*group, *order], tied)], F.sum, _add)
+    return both.withColumns({name: F.col(name) - F.col(f"_tied_{name}") for name in sums}).drop(*tied)
 
 
 def with_previous(
     rows: DataFrame, values: Mapping[str, Column], *, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add each value as it is in the row directly before, like ``lag``. ``order`` must have no ties."""
-    segments = Segments.of(rows, [*group, *order])
-    source = segments.assign(rows)
     stamped = {name: F.struct(*order, value.alias("_value")) for name, value in values.items()}
-    result = _accumulate(source, source, segments, group, stamped, F.max, F.coalesce)
-    return result.withColumns({name: F.col(name)["_value"] for name in values}).drop(SEGMENT)
+    latest = _accumulate(rows, Segments.of(rows, group, order), [_Running(group, stamped)], F.max, F.coalesce)
+    return latest.withColumns({name: F.col(name)["_value"] for name in values})
+
+
+class _Running(NamedTuple):
+    """Values to accumulate among the rows that agree in ``scope``, some leading columns of the sort order."""
+
+    scope: Sequence[str]
+    values: Mapping[str, Column]
 
 
 def _add(inside: Column, carried: Column) -> Column:
@@ -57,33 +61,48 @@ def _add(inside: Column, carried: Column) -> Column:
 
 
 def _accumulate(
-    target: DataFrame,
-    source: DataFrame,
+    rows: DataFrame,
     segments: Segments,
-    group: Sequence[str],
-    values: Mapping[str, Column],
+    wanted: Sequence[_Running],
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add to ``target`` the aggregate inside the row's segment, merged with what ``source`` carries in."""
-    so_far = Window.partitionBy(*group).orderBy(SEGMENT)
-    carried = (
-        source.where(segments.may_continue(group))
-        .groupBy(SEGMENT, *group)
-        .agg(*named({name: aggregate(value) for name, value in values.items()}))
-        .select(
-            F.struct((F.col(SEGMENT) + 1).alias(SEGMENT), *group).alias("_into"),
-            F.struct(*(aggregate(F.col(name)).over(so_far).alias(name) for name in values)).alias("_carried"),
+    """Add each aggregate over the earlier rows of the row's segment, merged with what is carried into it."""
+    result = segments.assign(rows)
+    for scope, values in wanted:
+        earlier = (
+            Window.partitionBy(SEGMENT, *scope)
+            .orderBy(*[*segments.group, *segments.order][len(scope) :])
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-    )
-    earlier = (
-        Window.partitionBy(SEGMENT, *group)
-        .orderBy(*segments.columns[len(group) :])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+        result = result.withColumns({name: aggregate(value).over(earlier) for name, value in values.items()})
+
+    merged = {}
+    for scope, values in wanted:
+        continues = agrees_with(F.col("_cut"), scope)
+        merged |= {name: merge(F.col(name), F.when(continues, F.col("_carried")[name])) for name in values}
+    carried = F.broadcast(_carried_over(rows, segments, wanted, aggregate))
+    return result.join(carried, SEGMENT, "left").select(*rows.columns, *named(merged))
+
+
+def _carried_over(
+    rows: DataFrame, segments: Segments, wanted: Sequence[_Running], aggregate: Callable[[Column], Column]
+) -> DataFrame:
+    """Per segment, the cut before it and what has accumulated up to there in that cut's scopes."""
+    in_segment, so_far = {}, {}
+    for scope, values in wanted:
+        same_scope = Window.partitionBy(*(F.col("_cut")[name] for name in scope)).orderBy(SEGMENT)
+        for name, value in values.items():
+            in_segment[name] = aggregate(F.when(agrees_with(F.col("_cut"), scope), value))
+            so_far[name] = aggregate(F.col(name)).over(same_scope)
+
+    closing_cut = F.get(segments.cuts, F.col(SEGMENT))
     return (
-        target.withColumns({name: aggregate(value).over(earlier) for name, value in values.items()})
-        .join(F.broadcast(carried), F.struct(SEGMENT, *group) == F.col("_into"), "left")
-        .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in values})
-        .drop("_into", "_carried")
+        segments.assign(rows.where(segments.is_in_cut_group))
+        .withColumn("_cut", closing_cut)
+        .groupBy(SEGMENT)
+        .agg(*named(in_segment))
+        .withColumn("_cut", closing_cut)
+        .withColumn("_carried", F.struct(*named(so_far)))
+        .select((F.col(SEGMENT) + 1).alias(SEGMENT), "_cut", "_carried")
     )

@@ -1,4 +1,4 @@
-"""Cut a sort order into segments of similar size, however the values are distributed.
+"""Cut the large groups of a sort order into segments of similar size, however values are distributed.
 
 A window over ``(segment, group)`` spreads a huge group over many tasks, where a window over
 ``group`` would sort it in one. Unlike a range partition's id, a row's segment depends on its
@@ -7,6 +7,8 @@ values alone, so every branch of a plan and every retried task agrees on it.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,47 +19,62 @@ from pyspark.sql import types as T
 from reelcast.session import shuffle_partitions
 
 SEGMENT = "_segment"
-_SEGMENTS_PER_TASK = 8
+
+_SEGMENTS_PER_TASK = 2
+_MIN_SEGMENTS, _MAX_SEGMENTS = 16, 2**14
+_PROBES_PER_SEGMENT = 16
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Sorted cut rows: segment ``i`` ends with cut ``i``, and the last segment has no end."""
+    """The rows at which groups are cut, in sort order. A segment ends with its cut."""
 
-    columns: tuple[str, ...]
+    group: tuple[str, ...]
+    order: tuple[str, ...]
     cuts: Column
     cut_count: int
+    is_in_cut_group: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Segments:
-        """Choose cuts for ``rows`` sorted by ``columns``, which together must identify a row.
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Segments:
+        """Choose cuts from a bounded number of probe rows. ``order`` must have no ties within a group.
 
-        The number of cuts follows the session's shuffle partitions, not the size of the data.
         Which rows become cuts affects only the balance of the work, never a result.
         """
-        positions = rows.select(*columns)
-        wanted = _SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        stride = positions.count() // wanted + 1
-        chosen = positions.where(F.pmod(F.xxhash64(*columns), F.lit(stride)) == 0).limit(2 * wanted)
-        # As JSON the cuts return to the plan in one literal, instead of one call per value.
-        text, count = chosen.agg(F.to_json(F.collect_list(F.struct("*")), _LOSSLESS_JSON), F.count("*")).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), T.ArrayType(positions.schema), _LOSSLESS_JSON))
-        return cls(tuple(columns), cuts, count)
+        positions = rows.select(*group, *order)
+        wanted = min(max(_SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MIN_SEGMENTS), _MAX_SEGMENTS)
+        stride = positions.count() // (wanted * _PROBES_PER_SEGMENT) + 1
+        group_hash = f"xxhash64({', '.join(f'`{name}`' for name in group) or 0})"
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's segment: the number of cuts before it, found by binary search."""
-        position = F.struct(*self.columns)
-        steps = [2**bit for bit in reversed(range(max(self.cut_count.bit_length(), 1)))]
+        # As JSON the cuts return to the plan in one literal, instead of one call per value.
+        probe = F.struct(F.struct("*").alias("position"), F.expr(group_hash).alias("group"))
+        probed = positions.where(F.pmod(F.xxhash64(*positions.columns), F.lit(stride)) == 0)
+        probes = json.loads(probed.agg(F.to_json(F.sort_array(F.collect_set(probe)), _LOSSLESS_JSON)).first()[0])
+        sizes = Counter(probe["group"] for probe in probes)
+        spaced = probes[_PROBES_PER_SEGMENT - 1 :: _PROBES_PER_SEGMENT]
+        cuts = [probe for probe in spaced if sizes[probe["group"]] > _PROBES_PER_SEGMENT]
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) < position, passed + step).otherwise(passed)
+        text, hashes = json.dumps([cut["position"] for cut in cuts]), {f"{cut['group']}L" for cut in cuts}
+        return cls(
+            group=tuple(group),
+            order=tuple(order),
+            cuts=F.from_json(F.lit(text), T.ArrayType(positions.schema), _LOSSLESS_JSON),
+            cut_count=len(cuts),
+            is_in_cut_group=F.expr(f"{group_hash} IN ({', '.join(sorted(hashes))})") if cuts else F.lit(False),
+        )
 
-        return rows.withColumn(SEGMENT, F.aggregate(F.lit(steps), F.lit(0), advance))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's segment: the number of cuts before it.
 
-    def may_continue(self, group: Sequence[str]) -> Column:
-        """Whether a row's group is the last of its segment, the only one that can reach into the next."""
-        if not group:
-            return F.lit(True)
-        end = F.get(self.cuts, F.col(SEGMENT))
-        return F.struct(*group) == F.struct(*(end[name].alias(name) for name in group))
+        The binary search is unrolled into one projection per step, which keeps it in generated code.
+        """
+        if not self.cut_count:
+            return rows.withColumn(SEGMENT, F.lit(0))
+        passed = F.col(SEGMENT)
+        rows = rows.withColumns({"_position": F.struct(*self.group, *self.order), SEGMENT: F.lit(0)})
+        for bit in reversed(range(self.cut_count.bit_length())):
+            is_beyond = F.get(self.cuts, passed + (2**bit - 1)) < F.col("_position")
+            rows = rows.withColumn(SEGMENT, passed + F.when(is_beyond, 2**bit).otherwise(0))
+        # A generator keeps conditions on the segment from being pushed below it, doubling at every step.
+        return rows.withColumn(SEGMENT, F.explode(F.array(passed))).drop("_position")

@@ -8,6 +8,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from operator import add
 from pathlib import Path
 from typing import TypeVar
@@ -18,7 +19,7 @@ from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from reelcast.sources import files
-from reelcast.sources.workspace import new_folder
+from reelcast.sources.workspace import Scratch
 
 Result = TypeVar("Result")
 
@@ -43,7 +44,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{new_folder(spark, 'package')}/{_PACKAGE.name}-tasks.zip"
+        path = f"{Scratch(spark).new_folder('package')}/{_PACKAGE.name}-tasks.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(application)
@@ -78,5 +79,5 @@ def add_up_by_key(partials: RDD[tuple[int, Result]], key_count: int, fan_in: int
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

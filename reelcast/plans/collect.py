@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from reelcast import schemas
 from reelcast.catalogue import summary
-from reelcast.collection import csv_records, progress
+from reelcast.collection import csv_records, extraction, progress
 from reelcast.collection.candidates import POPULARITY_PAGES, choose_candidates
-from reelcast.collection.extraction import flatten_documents
 from reelcast.films import has_amounts
 from reelcast.sources.csv_files import publish_csv
 from reelcast.sources.tables import publish
@@ -28,8 +27,8 @@ def collect(
     Publishes ``films`` and ``films_csv``, logs a summary and returns the films.
     """
     wanted = choose_candidates(listings, popularity_pages).select(F.col("id").alias("film_id"))
-    films = flatten_documents(fetches.join(F.broadcast(wanted), "film_id", "left_semi")).where(has_amounts())
-    films = publish(films, f"{output}/films")
+    films = extraction.flatten_documents(fetches.join(F.broadcast(wanted), "film_id", "left_semi"))
+    films = publish(films.where(has_amounts()), f"{output}/films")
     publish_csv(films, f"{output}/films_csv")
     _log_summary(films)
     return films
@@ -50,9 +49,10 @@ def _log_summary(films: DataFrame) -> None:
 
 
 def flatten(fetches: DataFrame, output: str) -> DataFrame:
-    """Flatten the whole archive. Publishes ``films`` and the failed fetches as ``quarantine``."""
-    publish(progress.failed_fetches(fetches), f"{output}/quarantine")
-    return publish(flatten_documents(fetches), f"{output}/films")
+    """Flatten the whole archive in one scan. Publishes ``films`` and the failed fetches as ``quarantine``."""
+    judged = materialize(extraction.judge_and_extract(fetches, *extraction.ALL_EXTRACTORS), "judged-fetches")
+    publish(extraction.failures(judged), f"{output}/quarantine")
+    return publish(extraction.latest_successes(judged).select(*schemas.FILM.names), f"{output}/films")
 
 
 def ingest_csv(records: DataFrame, output: str) -> DataFrame:

@@ -55,7 +55,7 @@ def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that brought no usable document, and why."""
-    return progress.failed_fetches(load(spark, data_dir, "film_fetches"))
+    return extraction.failures(extraction.judge_and_extract(load(spark, data_dir, "film_fetches")))
 
 
 def flatten_film_documents(spark: SparkSession, data_dir: str) -> DataFrame:

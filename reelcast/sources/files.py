@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, for which PySpark has no Python interface."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -16,25 +16,25 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a plain file at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted base names of whatever matches a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -44,7 +44,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     partial = location.suffix(".partial")
     stream = system.create(partial, False)
     try:
@@ -65,7 +65,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the running job made for itself."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files in a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()

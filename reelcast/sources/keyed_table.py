@@ -11,19 +11,24 @@ from pyspark.sql import types as T
 
 from reelcast.operators.joins import restrict
 from reelcast.operators.ranking import latest_per_key
+from reelcast.schemas import conform
+from reelcast.sources import files
 from reelcast.sources.tables import small_table
-from reelcast.sources.versions import Version, complete_versions, current_version, new_version
+from reelcast.sources.versions import Version, current_version, new_version, version_folder
 from reelcast.sources.workspace import cached
 
 _DELETED = "_deleted"
 
+# The size of the changes, relative to the snapshot, from which a new snapshot pays off.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """One row per key, stored as a full Parquet snapshot and the change sets written after it.
 
     Each write is one version (see :mod:`reelcast.sources.versions`), so it applies wholly or not
     at all. Reading lays the changes over the snapshot. Once there are ``max_change_sets`` of them,
-    they are folded into a new snapshot.
+    they are combined into one, and only if they have grown large is the snapshot rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16) -> None:
@@ -50,27 +55,28 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the result."""
-        snapshot, change_sets = self._live_versions()
-        rows = self._read(snapshot)
+        version = self._current()
+        snapshot, *change_sets = self._layers(version)
+        rows = self.spark.read.schema(_schema_of(version)).parquet(snapshot)
         if not change_sets:
             return rows
-        numbered = (self._read(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
-        changes = reduce(DataFrame.unionByName, numbered)
-        changed = latest_per_key(changes, self.key, ["_number"]).where(~F.col(_DELETED))
+        changes = self._changes(version)
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changed.drop("_number", _DELETED)).select(*rows.columns)
+        changed = self._newest(changes).where(~F.col(_DELETED)).drop(_DELETED)
+        return untouched.unionByName(changed).select(*rows.columns)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, is_snapshot=True, batch_id=batch_id)
+        self._write(rows, [], batch_id)
 
     def merge(self, rows: DataFrame, *, delete_if: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows``, one per key. Those that meet ``delete_if`` remove their key."""
-        changes = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
-        self._write(changes, is_snapshot=False, batch_id=batch_id)
-        _, change_sets = self._live_versions()
-        if len(change_sets) >= self.max_change_sets:
-            self.replace(self.read(), batch_id)
+        version = self._current()
+        rows = conform(rows, _schema_of(version), f"changes to {self.path}")
+        below = [*version.notes["lies_on"], version.number]
+        self._write(rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if), below, batch_id)
+        if len(below) >= self.max_change_sets:
+            self._compact()
 
     def merge_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Merge each key's highest ``version`` among ``rows``, unless the stored one is as high.
@@ -81,22 +87,43 @@ class KeyedTable:
             stored = restrict(self.read(), latest.select(*self.key))
             self.merge(newer_rows(latest, stored, self.key, version))
 
-    def _live_versions(self) -> tuple[Version, list[Version]]:
-        change_sets = []
-        for version in complete_versions(self.spark, self.path):
-            if version.notes["is_snapshot"]:
-                return version, change_sets
-            change_sets.append(version)
-        raise FileNotFoundError(f"No table is stored at {self.path}.")
-
-    def _read(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(T.StructType.fromJson(version.notes["schema"])).parquet(version.folder)
+    def _compact(self) -> None:
+        version = self._current()
+        snapshot_size, *change_sizes = (files.size_in_bytes(self.spark, folder) for folder in self._layers(version))
+        if sum(change_sizes) > _REWRITE_SHARE * snapshot_size:
+            self.replace(self.read(), version.notes["batch_id"])
+        else:
+            self._write(self._newest(self._changes(version)), version.notes["lies_on"][:1], version.notes["batch_id"])
 
-    def _write(self, rows: DataFrame, **notes: object) -> None:
-        with new_version(self.spark, self.path, format="keyed", schema=rows.schema.jsonValue(), **notes) as folder:
+    def _current(self) -> Version:
+        version = current_version(self.spark, self.path)
+        if version is None:
+            raise FileNotFoundError(f"No table is stored at {self.path}.")
+        return version
+
+    def _layers(self, version: Version) -> list[str]:
+        """The folders of the snapshot and of the change sets, oldest first."""
+        return [version_folder(self.path, number) for number in (*version.notes["lies_on"], version.number)]
+
+    def _changes(self, version: Version) -> DataFrame:
+        reader = self.spark.read.schema(_schema_of(version).add(_DELETED, T.BooleanType()))
+        change_sets = enumerate(self._layers(version)[1:])
+        numbered = (reader.parquet(folder).withColumn("_layer", F.lit(layer)) for layer, folder in change_sets)
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.key, ["_layer"]).select(*changes.columns).drop("_layer")
+
+    def _write(self, rows: DataFrame, lies_on: list[int], batch_id: int | None) -> None:
+        notes = {"schema": rows.drop(_DELETED).schema.jsonValue(), "lies_on": lies_on, "batch_id": batch_id}
+        with new_version(self.spark, self.path, format="keyed", **notes) as folder:
             rows.write.parquet(folder)
 
 
+def _schema_of(version: Version) -> T.StructType:
+    return T.StructType.fromJson(version.notes["schema"])
+
+
 def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``, or is there with a lower version."""
     known = stored.select(*key, F.struct(*version).alias("_known"))

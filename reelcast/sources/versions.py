@@ -31,29 +31,26 @@ def _numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in files.matching_names(spark, f"{path}/v{'[0-9]' * _DIGITS}")]
 
 
-def _folder(path: str, number: int) -> str:
+def version_folder(path: str, number: int) -> str:
+    """The folder of the version with that number."""
     return f"{path}/v{number:0{_DIGITS}d}"
 
 
 @contextmanager
 def new_version(spark: SparkSession, path: str, **notes: Any) -> Iterator[str]:
     """Yield a folder to fill, which becomes the current version if the block ends without an error."""
-    folder = _folder(path, max(_numbers(spark, path), default=0) + 1)
+    folder = version_folder(path, max(_numbers(spark, path), default=0) + 1)
     yield folder
     files.write_json(spark, f"{folder}/{_MARKER}", notes)
 
 
-def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The complete versions, newest first."""
-    for number in reversed(_numbers(spark, path)):
-        marker = f"{_folder(path, number)}/{_MARKER}"
-        if files.exists(spark, marker):
-            yield Version(number, _folder(path, number), files.read_json(spark, marker))
-
-
 def current_version(spark: SparkSession, path: str) -> Version | None:
     """The newest complete version, if there is one."""
-    return next(complete_versions(spark, path), None)
+    for number in reversed(_numbers(spark, path)):
+        marker = f"{version_folder(path, number)}/{_MARKER}"
+        if files.exists(spark, marker):
+            return Version(number, version_folder(path, number), files.read_json(spark, marker))
+    return None
 
 
 def current_folder(spark: SparkSession, path: str) -> str:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +20,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="reelcast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="reelcast-", ignore_cleanup_errors=True)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -40,43 +37,71 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+class Scratch:
+    """Hands out fresh folders in the shared folder, and as a context removes those, and no others, at its end."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    def __enter__(self) -> Scratch:
+        return self
 
-    Compared with ``checkpoint()``, later readers get column pruning and true size estimates.
-    """
-    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def new_folder(self, purpose: str) -> str:
+        """An unused path."""
+        folder = f"{shared_folder(self._spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._made.append(folder)
+        return folder
 
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write ``rows`` to a new folder and read them from there."""
+        folder = self.new_folder(purpose)
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def clear(self, keep_newest: int = 0) -> None:
+        """Remove the folders handed out so far, oldest first."""
+        while len(self._made) > keep_newest:
+            system, location = files.resolve(self._spark, self._made.pop(0))
+            system.delete(location, True)
 
 
-class IterationState:
-    """Materializes the successive states of an iteration and keeps only the newest on disk."""
+_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
-    def __init__(self, purpose: str) -> None:
-        self._purpose = purpose
-        self._path: str | None = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the new state. The state before it can no longer be read."""
-        previous, self._path = self._path, new_folder(rows.sparkSession, self._purpose)
-        state = _write_and_read(rows, self._path)
-        if previous:
-            files.remove_folder(rows.sparkSession, previous)
-        return state
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that are written inside the context when it ends.
+
+    Outside any such context they stay, since a DataFrame that was returned may still read them.
+    """
+    with Scratch(spark) as scratch:
+        token = _scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return (_scratch.get() or Scratch(spark)).new_folder(purpose)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there.
+
+    Compared with ``checkpoint()``, later readers get column pruning and true size estimates.
+    """
+    return (_scratch.get() or Scratch(rows.sparkSession)).materialize(rows, purpose)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor storage for the length of a block. Lost parts are recomputed."""
+    """Keep ``rows`` in executor storage until the context ends. Lost parts are recomputed."""
     rows.persist()
     try:
         yield rows

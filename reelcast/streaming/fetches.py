@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelcast import schemas
-from reelcast.collection.extraction import ALL_EXTRACTORS, extract_each
+from reelcast.collection.extraction import ALL_EXTRACTORS, judge_and_extract, successes
 from reelcast.collection.progress import daily_outcomes
 from reelcast.sources.documents import FETCH_ORDER
 from reelcast.sources.film_tables import current_films
@@ -16,7 +16,7 @@ from reelcast.streaming.runner import start
 
 def maintain_films(fetches: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each film's latest document, flattened, in ``<output>/films``. That table is the only state."""
-    documents = extract_each(fetches, *ALL_EXTRACTORS)
+    documents = successes(judge_and_extract(fetches, *ALL_EXTRACTORS))
     table = KeyedTable(fetches.sparkSession, f"{output}/films", ["id"]).created(documents.schema)
     return start(documents, lambda batch, _: table.merge_newer(batch, FETCH_ORDER), output, interval)
 

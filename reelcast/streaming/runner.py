@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelcast.sources.workspace import cached
+from reelcast.sources.workspace import cached, scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -22,7 +22,7 @@ def start(stream: DataFrame, write_batch: BatchWriter, output: str, interval: st
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Counting also commits the state of every partition, even if the writer skips the batch.
-        with cached(batch):
+        with cached(batch), scratch_scope(batch.sparkSession):
             if batch.count():
                 write_batch(batch, batch_id)
 

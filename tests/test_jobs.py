@@ -56,7 +56,7 @@ def test_every_model_beats_the_budget_line_and_the_best_is_saved(spark, data_dir
     assert rows[saved.name].r2 == max(row.r2 for row in rows.values())
     test_films = read_table(spark, f"{folder}/model_table").where(is_test())
     before_saving = read_table(spark, f"{folder}/test_predictions").where(f"model = '{saved.name}'")
-    assert set(saved.model.predict(test_films, ["id"]).collect()) == set(before_saving.select("id", PREDICTION).collect())
+    assert_same_rows(saved.model.predict(test_films, ["id"]), before_saving.select("id", PREDICTION))
 
 
 def test_training_writes_the_top_features_of_both_tree_models(spark, folder):

@@ -93,9 +93,10 @@ def test_errors_by_segment(spark, data_dir, table, ridge):
 
 
 def test_month_sweep_equals_scoring_moved_scenarios(spark, data_dir, ridge, tmp_path):
+    plans = run_sql("SELECT *, year(release_date) AS year FROM scenarios WHERE budget > 0", data_dir).to_pylist()
     moved = [
         plan | {"scenario_id": 100 * plan["scenario_id"] + month, "release_date": date(plan["year"], month, 15)}
-        for plan in run_sql("SELECT *, year(release_date) AS year FROM scenarios WHERE budget > 0", data_dir).to_pylist()
+        for plan in plans
         for month in range(1, 13)
     ]
     write_parquet(moved, schemas.SCENARIO, tmp_path / "scenarios.parquet")

@@ -54,6 +54,13 @@ def test_prior_sums(rows, group, strict):
     assert result.columns == [*rows.columns, "sum"]
 
 
+def test_prior_sums_where_no_group_needs_a_cut(spark):
+    pairs = spark.range(2000).withColumns({"name": F.col("id") % 1000, "day": F.lit(1)})
+    assert Segments.of(pairs, ["name"], ["id"]).cut_count == 0
+    result = with_prior_sums(pairs, {"before": F.lit(1)}, group=["name"], order=["day"], tiebreak=["id"])
+    assert dict(result.select("id", "before").collect()) == {number: number // 1000 for number in range(2000)}
+
+
 @pytest.mark.parametrize("size", [0, 1, 2])
 def test_prior_sums_of_hardly_any_rows(spark, size):
     few = spark.range(size).withColumn("day", F.lit(1))
@@ -62,8 +69,8 @@ def test_prior_sums_of_hardly_any_rows(spark, size):
 
 
 def test_segments_split_a_frequent_key_and_value(rows):
-    segmented = Segments.of(rows, ["name", "day", "id"]).assign(rows)
-    sizes = Counter(row[SEGMENT] for row in segmented.collect())
+    segmented = Segments.of(rows, ["name"], ["day", "id"]).assign(rows)
+    sizes = Counter((row.name, row[SEGMENT]) for row in segmented.collect())
     assert max(sizes.values()) < len(ROWS) / 8
 
 

@@ -127,6 +127,7 @@ def test_uplift_measures_each_recommendation_alone(spark):
 
     uplift = what_if.advice_uplift(frame(spark, plans, schemas.SCENARIO), profiles(films), model, partners)
     rows = uplift.orderBy("rank").collect()
-    assert [row.revenue_gain for row in rows] == pytest.approx([math.exp(16) * math.expm1(n / 10) for n in range(7, 0, -1)])
+    gains = [math.exp(16) * math.expm1(tenths / 10) for tenths in range(7, 0, -1)]
+    assert [row.revenue_gain for row in rows] == pytest.approx(gains)
     assert [row.new_value for row in rows] == ["1", "PG-13", "2027-11-15", "[Big Disney]", "Ada", "[Bo]", "30000000"]
     assert [row.extra_budget for row in rows] == [0] * 6 + [29 * MILLION]

@@ -1,6 +1,7 @@
 """Versioned outputs, keyed tables and the jobs that merge film updates into them."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from reelcast.plans import maintain
 from reelcast.sources.film_tables import read_films
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.tables import publish, read_table, small_table
-from reelcast.sources.workspace import materialize
+from reelcast.sources.workspace import materialize, scratch_scope
 from tests.builders import film, frame, update
 from tests.comparing import assert_same_rows
 
@@ -41,10 +42,21 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3), "example").inputFiles())
 
 
-def test_keyed_table_follows_a_dict_across_compactions(spark, tmp_path):
-    draw, expected = random.Random(1), {}
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        materialize(outside, "inside")
+        assert list(shared.glob("inside-*"))
+    assert not list(shared.glob("inside-*")) and outside.count() == 3
+
+
+@pytest.mark.parametrize("size", [0, 20_000])
+def test_keyed_table_follows_a_dict_across_compactions(spark, tmp_path, size):
+    draw, expected = random.Random(1), {key: -key for key in range(size)}
     schema = schemas.record(id=schemas.LONG, value=schemas.LONG)
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=3).created(schema)
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=3)
+    table.replace(small_table(spark, expected.items(), schema))
     for batch_id in range(7):
         changes = {key: draw.choice([None, batch_id]) for key in draw.sample(range(12), 6)}
         assert not table.has_batch(batch_id)
@@ -52,6 +64,8 @@ def test_keyed_table_follows_a_dict_across_compactions(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert table.has_batch(batch_id)
+    keeps_first_snapshot = any("v00000001" in path for path in table.read().inputFiles())
+    assert keeps_first_snapshot == (size > 0)
 
 
 def test_upserts_in_any_order_and_repeated(spark, tmp_path):
