@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.features.history import ROLE_COLUMNS, mean_prior_revenue, track_record
+from reelcast.features.history import ROLE_COLUMNS, mean_prior_revenue, track_record, track_records
 from reelcast.films import usable_films
 from reelcast.functions.columns import agrees_with
 from reelcast.functions.text import is_filled
@@ -32,10 +32,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def history_table(films: DataFrame) -> DataFrame:
     """Per usable film, both track records as exact totals, beside the facts they are computed from."""
-    table = films = usable_films(films).select(*_HISTORY_INPUTS)
-    for role in ROLE_COLUMNS:
-        table = table.join(track_record(films, role), "id")
-    return table
+    films = usable_films(films).select(*_HISTORY_INPUTS)
+    return films.join(track_records(films), "id")
 
 
 def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:

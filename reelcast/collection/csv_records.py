@@ -6,13 +6,11 @@ Such records would become plausible but wrong films, so shape and values are che
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast import schemas
-from reelcast.functions.columns import flag, named, total
-from reelcast.functions.text import filled_or
 
 OK = "ok"
 REQUIRED = ("id", "budget", "revenue")
@@ -34,21 +32,20 @@ def type_records(records: DataFrame) -> DataFrame:
     well_shaped = text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(schemas.FILM) - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
 
-    values, overflows = {}, []
-    for place, field in enumerate(schemas.FILM):
-        written = F.col("_fields")[place]
-        values[field.name] = _value_of(written, field.dataType)
-        if field.dataType != schemas.TEXT:
-            overflows.append(flag(F.col(field.name).isNull() & ~written.isin("", '""')))
-
-    is_ok = F.col("_fields").isNotNull() & (total(overflows) == 0)
-    if_ok = {name: F.when(F.col("status") == OK, F.col(name)) for name in values}
+    values = (f"{_value_sql(f'_fields[{place}]', field)} AS {field.name}" for place, field in enumerate(schemas.FILM))
+    in_range = (
+        f"""({field.name} IS NOT NULL OR _fields[{place}] IN ('', '""'))"""
+        for place, field in enumerate(schemas.FILM)
+        if field.dataType != schemas.TEXT
+    )
+    status = F.when(F.expr(" AND ".join(in_range)), OK).when(well_shaped, "bad_value").otherwise("bad_shape")
+    if_ok = (f"if(status = '{OK}', {name}, NULL) AS {name}" for name in schemas.FILM.names)
     return (
         records.where(~text.startswith("id,"))
         .withColumn("_fields", F.when(well_written, fields))
-        .withColumns(values)
-        .withColumn("status", F.when(is_ok, OK).when(well_shaped, "bad_value").otherwise("bad_shape"))
-        .select(*records.columns, "status", *named(if_ok))
+        .selectExpr("*", *values)
+        .withColumn("status", status)
+        .selectExpr(*schemas.CSV_RECORD.names, "status", *if_ok)
     )
 
 
@@ -61,13 +58,14 @@ def _pattern_of(field: T.StructField) -> str:
     return f"(?:{'|'.join(choices)})"
 
 
-def _value_of(written: Column, kind: T.DataType) -> Column:
+def _value_sql(written: str, field: T.StructField) -> str:
     """The value of a well-written field; null if it is empty or beyond the type's range."""
-    if kind == schemas.TEXT:
-        unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
-        return filled_or(F.when(written.startswith('"'), unquoted).otherwise(written), None)
-    digits = filled_or(F.btrim(written, F.lit('"')), None)
-    if kind == schemas.DOUBLE:
-        number = digits.try_cast(kind)
-        return F.when(F.abs(number) < float("inf"), number)
-    return F.substring_index(digits, ".", 1).try_cast(kind)
+    if field.dataType == schemas.TEXT:
+        unquoted = f"""replace(substr({written}, 2, length({written}) - 2), '""', '"')"""
+        value = f"""if(startswith({written}, '"'), {unquoted}, {written})"""
+    elif field.dataType == schemas.DOUBLE:
+        number = f"""double(btrim({written}, '"'))"""
+        value = f"if(abs({number}) < double('inf'), {number}, NULL)"
+    else:
+        value = f"""try_cast(substring_index(btrim({written}, '"'), '.', 1) AS {field.dataType.simpleString()})"""
+    return f"""if({written} IN ('', '""'), NULL, {value})"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcast.films import FAMILY_RATINGS, GENRES, MAIN_RATINGS
 from reelcast.functions.columns import NamedColumns, flag, or_default
-from reelcast.functions.text import contains_any, contains_word, strip_space, word_count
+from reelcast.functions.text import contains_word, mentions_any, strip_space, word_count
 
 GENRE_COLUMNS = {f"genre_{genre.lower().replace(' ', '_')}": genre for genre in GENRES}
 
@@ -50,8 +50,7 @@ KNOWN_RATINGS = (*MAIN_RATINGS, "NC-17", "NR")
 
 
 def _mention_flags(column: str, texts_by_flag: Mapping[str, Iterable[str]]) -> NamedColumns:
-    text = F.col(column)
-    return {name: flag(contains_any(text, texts, ignore_case=True)) for name, texts in texts_by_flag.items()}
+    return {name: flag(mentions_any(column, texts)) for name, texts in texts_by_flag.items()}
 
 
 def genre_features() -> NamedColumns:

@@ -1,18 +1,21 @@
 """Track records: what a film's people had earned before it, so that no later revenue leaks in.
 
-All functions take usable films (see :func:`reelcast.films.usable_films`). People are known by
+Films here are usable films (see :func:`reelcast.films.usable_films`). People are known by
 their exact name. A prolific name, or a crowded release day, is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.films import ACTOR_SLOTS
-from reelcast.functions.columns import flag, mean_of, or_default, summable
+from reelcast.functions.columns import NamedColumns, flag, mean_of, or_default, summable
 from reelcast.functions.text import is_filled
 from reelcast.operators.running import with_prior_sums
+from reelcast.operators.tasks import run_concurrently
 
 # The roles that have a track record, and the column that names the person.
 ROLE_COLUMNS = {"director": "director_name", "lead_actor": "actor_1_name"}
@@ -36,35 +39,40 @@ def track_record(films: DataFrame, role: str, *, strict: bool = False) -> DataFr
     )
 
 
+def track_records(films: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The track records of both roles."""
+    roles = [partial(track_record, films, role, strict=strict) for role in ROLE_COLUMNS]
+    directors, leads = run_concurrently(films.sparkSession, roles)
+    return directors.join(leads, "id")
+
+
 def mean_prior_revenue(role: str) -> Column:
     """The mean revenue of a track record; 0 for an empty one."""
     return or_default(mean_of(F.col(f"{role}_prior_revenue"), F.col(f"{role}_prior_films")))
 
 
-def _history_features(films: DataFrame, role: str) -> DataFrame:
-    return track_record(films, role).select(
-        "id",
-        mean_prior_revenue(role).alias(f"{role}_historical_avg_revenue"),
-        F.log1p(mean_prior_revenue(role)).alias(f"{role}_historical_avg_log_revenue"),
-        f"{role}_prior_films",
-    )
+def _history_features(role: str) -> NamedColumns:
+    mean_revenue = mean_prior_revenue(role)
+    return {
+        f"{role}_historical_avg_revenue": mean_revenue,
+        f"{role}_historical_avg_log_revenue": F.log1p(mean_revenue),
+        f"{role}_prior_films": F.col(f"{role}_prior_films"),
+    }
 
 
-def director_features(films: DataFrame) -> DataFrame:
-    """Per film, the number and mean revenue of its director's earlier films."""
-    history = _history_features(films, "director")
-    return history.withColumn("is_director_debut", flag(F.col("director_prior_films") == 0))
+def director_features() -> NamedColumns:
+    """From a track record, the number and mean revenue of the director's earlier films."""
+    return {**_history_features("director"), "is_director_debut": flag(F.col("director_prior_films") == 0)}
 
 
-def lead_actor_features(films: DataFrame) -> DataFrame:
-    """Per film, the number and mean revenue of its lead's earlier lead roles."""
-    return _history_features(films, "lead_actor")
+def lead_actor_features() -> NamedColumns:
+    """From a track record, the number and mean revenue of the lead's earlier lead roles."""
+    return _history_features("lead_actor")
 
 
 def strict_features(films: DataFrame) -> DataFrame:
     """Both track records from strictly earlier days, as nothing is known yet of a same-day release."""
-    directors, leads = (track_record(films, role, strict=True) for role in ROLE_COLUMNS)
-    return directors.join(leads, "id").select(
+    return track_records(films, strict=True).select(
         "id",
         "director_prior_films",
         mean_prior_revenue("director").alias("director_prior_avg_revenue"),

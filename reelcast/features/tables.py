@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from reelcast import schemas
 from reelcast.features import competition, content, history, marketing, money, talent, timing
 from reelcast.films import usable_films
-from reelcast.functions.columns import or_default
 
 TARGET = "log_revenue"
 
@@ -51,13 +50,14 @@ def engineered_table(films: DataFrame) -> DataFrame:
     Track records are computed on narrow rows, so the wide rows are shuffled only once, by id.
     """
     films = usable_films(films)
-    records = history.director_features(films).join(history.lead_actor_features(films), "id")
-    row_features = {
+    derived = {
         **timing.calendar_features(),
         **content.genre_features(),
         **talent.star_power_features(),
         **money.budget_features(),
         **content.studio_features(),
+        **history.director_features(),
+        **history.lead_actor_features(),
         **content.theme_features(),
         **content.title_features(),
         **content.certification_features(),
@@ -65,14 +65,15 @@ def engineered_table(films: DataFrame) -> DataFrame:
         **talent.crew_features(films.columns),
         **money.outcomes(),
     }
-    return competition.with_month_competition(films).join(records, "id").withColumns(row_features)
+    joined = competition.with_month_competition(films).join(history.track_records(films), "id")
+    return joined.withColumns(derived).drop(*(f"{role}_prior_revenue" for role in history.ROLE_COLUMNS))
 
 
 def model_table(engineered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``id``, the features that ``engineered`` has, with 0 for null, the target and the ``keep`` columns."""
     available = set(engineered.columns)
-    features = (or_default(name).alias(name) for name in FEATURES if name in available)
-    return engineered.select("id", *features, TARGET, *keep)
+    features = (f"coalesce({name}, 0) AS {name}" for name in FEATURES if name in available)
+    return engineered.selectExpr("id", *features, TARGET, *keep)
 
 
 def feature_columns(table: DataFrame) -> tuple[str, ...]:

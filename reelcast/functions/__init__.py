@@ -1 +1,5 @@
-"""Column expressions for text, dates, lists and flags. All are null-safe and run inside the JVM."""
+"""Column expressions for text, dates, lists and flags. All are null-safe and run inside the JVM.
+
+Helpers that span many columns or values write SQL text. Spark takes that in one call, where each
+Column operation costs a dozen.
+"""

@@ -23,13 +23,25 @@ def filled_or(text: Column, default: str | None) -> Column:
     return F.when(text != "", text).otherwise(default)
 
 
-def contains_any(text: Column, parts: Iterable[str], *, ignore_case: bool = False) -> Column:
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether any part occurs in the text, even inside a word."""
-    if ignore_case:
-        text, parts = F.lower(text), [part.lower() for part in parts]
     return reduce(or_, (text.contains(part) for part in parts))
 
 
+def mentions_any(column: str, parts: Iterable[str]) -> Column:
+    """The same for a named column, ignoring case."""
+    return F.expr(" OR ".join(f"contains(lower(`{column}`), {_literal(part.lower())})" for part in parts))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.expr(f"CAST(array({', '.join(map(_literal, texts))}) AS array<string>)")
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
+
+
 def contains_word(text: Column, words: Iterable[str]) -> Column:
     """Whether any word occurs, in any case, with no letter, digit or underscore next to it."""
     choices = "|".join(re.escape(word) for word in words)

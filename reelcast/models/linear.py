@@ -102,14 +102,17 @@ class LinearModel:
         """The columns that the model reads."""
         return self.scaler.features
 
-    def log_revenue(self) -> Column:
-        """The prediction as a plain column expression."""
-        terms = (f"{weight!r}D * {value}" for weight, value in zip(self.weights, self.scaler.scaled_sql()))
-        return F.expr(_balanced_sum([f"{self.intercept!r}D", *terms]))
+    def terms(self) -> Column:
+        """What each feature adds to the intercept, as an array."""
+        return F.expr(f"array({', '.join(self._terms_sql())})")
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the prediction."""
-        return rows.select(*keep, self.log_revenue().alias(PREDICTION))
+        """The ``keep`` columns and the prediction, which is a plain column expression."""
+        prediction = F.expr(_balanced_sum([f"{self.intercept!r}D", *self._terms_sql()]))
+        return rows.select(*keep, prediction.alias(PREDICTION))
+
+    def _terms_sql(self) -> list[str]:
+        return [f"{weight!r}D * {value}" for weight, value in zip(self.weights, self.scaler.scaled_sql())]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the weights with their scaling and feature list."""

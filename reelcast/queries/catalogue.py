@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.catalogue import effects, people, standing, summary
+from reelcast.catalogue import effects, people, quality, standing, summary
 from reelcast.plans import maintain, prepare
 from reelcast.sources.tables import load
 from reelcast.sources.workspace import new_folder
@@ -15,6 +15,11 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.ranges_and_median(load(spark, data_dir, "films"))
 
 
+def film_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many films have each of ten flaws that would distort their features."""
+    return quality.audit(load(spark, data_dir, "films"))
+
+
 def revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of films in five revenue bands."""
     return summary.revenue_bands(load(spark, data_dir, "films"))

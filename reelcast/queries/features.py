@@ -68,12 +68,14 @@ def budget_and_return_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def director_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's director's track record over earlier films."""
-    return history.director_features(usable_films(load(spark, data_dir, "films")))
+    record = history.track_record(usable_films(load(spark, data_dir, "films")), "director")
+    return record.select("id", *named(history.director_features()))
 
 
 def lead_actor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's lead actor's track record over earlier lead roles."""
-    return history.lead_actor_features(usable_films(load(spark, data_dir, "films")))
+    record = history.track_record(usable_films(load(spark, data_dir, "films")), "lead_actor")
+    return record.select("id", *named(history.lead_actor_features()))
 
 
 def strict_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:

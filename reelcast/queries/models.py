@@ -121,6 +121,13 @@ def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return diagnostics.errors_by_segment(fit_ridge(table.where(~is_test()), FEATURES), table.where(is_test()))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual against mean predicted log revenue of the test films, in bands of the ridge model's prediction."""
+    table = _stored_model_table(spark, data_dir)
+    model = fit_ridge(table.where(~is_test()), FEATURES)
+    return diagnostics.calibration(model.predict(table.where(is_test()), ["id", TARGET]))
+
+
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation with log revenue of every feature, and of the columns excluded as leakage."""
     table = model_table(engineer_features(spark, data_dir), keep=AFTER_RELEASE_COLUMNS)

@@ -14,7 +14,7 @@ from reelcast.models.store import load_model
 from reelcast.plans import score, train
 from reelcast.plans.end_to_end import ForecastRun
 from reelcast.queries.features import build_model_table
-from reelcast.scenarios import advice, features, forecast, similar, what_if
+from reelcast.scenarios import advice, explain, features, forecast, similar, what_if
 from reelcast.scenarios.validation import distinct_scenarios
 from reelcast.sources.tables import load
 from reelcast.sources.workspace import materialize, new_folder
@@ -112,6 +112,19 @@ def scenario_release_month_sweep(spark: SparkSession, data_dir: str) -> DataFram
     return what_if.month_sweep(_scenarios(spark, data_dir), _profiles(spark, data_dir), model)
 
 
+def scenario_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features that raise or lower each scenario's ridge forecast most."""
+    model = fit_ridge(build_model_table(spark, data_dir).where(~is_test()), FEATURES)
+    return explain.contributions(_scenarios(spark, data_dir), _profiles(spark, data_dir), model)
+
+
+def scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scenario's likely revenue range and chance of a loss, by the ridge model's misses on test films."""
+    table = materialize(build_model_table(spark, data_dir), "model-table")
+    model = fit_ridge(table.where(~is_test()), FEATURES)
+    return explain.risk(_scenarios(spark, data_dir), _profiles(spark, data_dir), model, table.where(is_test()))
+
+
 def recommendation_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that the best model expects from following each recommendation, ranked per scenario."""
     model = load_model(spark, _train_best_model(spark, data_dir)).model

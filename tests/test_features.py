@@ -91,7 +91,8 @@ def careers(spark):
 
 
 def test_same_day_films_count_by_id_or_not_at_all(careers):
-    by_id, by_day = by_key(history.director_features(careers)), by_key(history.strict_features(careers))
+    by_id = by_key(history.track_record(careers, "director").withColumns(history.director_features()))
+    by_day = by_key(history.strict_features(careers))
     assert [by_id[number].director_historical_avg_revenue for number in range(1, 7)] == [0, 10, 15, 0, 0, 0]
     assert [by_day[number].director_prior_avg_revenue for number in range(1, 7)] == [0, 0, 15, 0, 0, 0]
     assert (by_day[3].lead_prior_films, by_day[3].lead_prior_avg_revenue) == (1, 10)

@@ -49,6 +49,11 @@ def ridge(table):
     return Ridge(table[table.split == "train"])
 
 
+@pytest.fixture(scope="module")
+def plans(data_dir):
+    return stated_result("scenario_feature_table", data_dir).to_pandas().set_index("scenario_id").query("budget > 0")
+
+
 def test_ridge_predictions(spark, data_dir, table, ridge):
     found = models.ridge_predictions(spark, str(data_dir))
     assert dict(found.select("id", PREDICTION).collect()) == pytest.approx(dict(ridge.predict(table)), abs=1e-9)
@@ -93,10 +98,10 @@ def test_errors_by_segment(spark, data_dir, table, ridge):
 
 
 def test_month_sweep_equals_scoring_moved_scenarios(spark, data_dir, ridge, tmp_path):
-    plans = run_sql("SELECT *, year(release_date) AS year FROM scenarios WHERE budget > 0", data_dir).to_pylist()
+    rows = run_sql("SELECT *, year(release_date) AS year FROM scenarios WHERE budget > 0", data_dir).to_pylist()
     moved = [
         plan | {"scenario_id": 100 * plan["scenario_id"] + month, "release_date": date(plan["year"], month, 15)}
-        for plan in plans
+        for plan in rows
         for month in range(1, 13)
     ]
     write_parquet(moved, schemas.SCENARIO, tmp_path / "scenarios.parquet")
@@ -109,8 +114,39 @@ def test_month_sweep_equals_scoring_moved_scenarios(spark, data_dir, ridge, tmp_
     assert (found["rank"] == found.groupby("scenario_id")[PREDICTION].rank(ascending=False)).all()
 
 
-def test_streamed_forecasts(spark, data_dir, ridge):
-    plans = stated_result("scenario_feature_table", data_dir).to_pandas().set_index("scenario_id").query("budget > 0")
+def test_calibration(spark, data_dir, table, ridge):
+    test = table[table.split == "test"]
+    predicted, rows = ridge.predict(test), models.prediction_calibration(spark, str(data_dir)).collect()
+    assert sum(row.film_count for row in rows) == len(test)
+    edges = np.linspace(min(*predicted, *test[TARGET]), max(*predicted, *test[TARGET]), 21)
+    for row in rows:
+        inside = predicted.between(edges[row.band - 1], edges[row.band])
+        expected = (edges[row.band - 1], inside.sum(), predicted[inside].mean(), test[TARGET][inside].mean())
+        assert (row.band_low, row.film_count, row.mean_predicted, row.mean_actual) == pytest.approx(expected)
+
+
+def test_contributions(spark, data_dir, ridge, plans):
+    terms = (plans[COLUMNS] - ridge.mean) / ridge.scale * ridge.weights
+    rows = scenarios.scenario_contributions(spark, str(data_dir)).collect()
+    assert len(rows) == 10 * len(plans)
+    for scenario_id, rank, feature, contribution in rows:
+        assert contribution == pytest.approx(terms.at[scenario_id, feature])
+        assert abs(contribution) == pytest.approx(sorted(terms.loc[scenario_id].abs())[-rank])
+
+
+def test_risk(spark, data_dir, table, ridge, plans):
+    test = table[table.split == "test"]
+    misses, found = test[TARGET] - ridge.predict(test), scenarios.scenario_risk(spark, str(data_dir)).collect()
+    predicted = ridge.predict(plans)
+    assert len(found) == len(plans)
+    for row in found:
+        outcomes = np.expm1(predicted[row.scenario_id] + misses)
+        assert row.loss_probability == pytest.approx(np.mean(outcomes < row.budget))
+        shares = [np.mean(outcomes < amount) for amount in (row.low_revenue, row.median_revenue, row.high_revenue)]
+        assert shares == pytest.approx([0.1, 0.5, 0.9], abs=2 / len(test))
+
+
+def test_streamed_forecasts(spark, data_dir, ridge, plans):
     found = by_key(streams.stream_scenario_forecasts(spark, str(data_dir)), "scenario_id")
     assert {key: row[PREDICTION] for key, row in found.items()} == pytest.approx(dict(ridge.predict(plans)), abs=1e-8)
 
