@@ -65,7 +65,8 @@ def engineered_table(films: DataFrame) -> DataFrame:
         **talent.crew_features(films.columns),
         **money.outcomes(),
     }
-    joined = competition.with_month_competition(films).join(history.track_records(films), "id")
+    # Track records grow with the catalogue, so they are never broadcast.
+    joined = competition.with_month_competition(films).join(history.track_records(films).hint("merge"), "id")
     return joined.withColumns(derived).drop(*(f"{role}_prior_revenue" for role in history.ROLE_COLUMNS))
 
 

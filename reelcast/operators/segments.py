@@ -23,6 +23,7 @@ SEGMENT = "_segment"
 _SEGMENTS_PER_TASK = 2
 _MIN_SEGMENTS, _MAX_SEGMENTS = 16, 2**14
 _PROBES_PER_SEGMENT = 16
+_MIN_ROWS_PER_PROBE = 4
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -44,7 +45,7 @@ class Segments:
         """
         positions = rows.select(*group, *order)
         wanted = min(max(_SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MIN_SEGMENTS), _MAX_SEGMENTS)
-        stride = positions.count() // (wanted * _PROBES_PER_SEGMENT) + 1
+        stride = max(positions.count() // (wanted * _PROBES_PER_SEGMENT), _MIN_ROWS_PER_PROBE)
         group_hash = f"xxhash64({', '.join(f'`{name}`' for name in group) or 0})"
 
         # As JSON the cuts return to the plan in one literal, instead of one call per value.
