@@ -18,7 +18,7 @@ from reelcast.queries.index import QUERIES
 from reelcast.session import build_session
 from reelcast.sources.csv_files import publish_csv, read_csv_records
 from reelcast.sources.documents import read_document_files
-from reelcast.sources.film_tables import read_films
+from reelcast.sources.outputs import read_films, read_output
 from reelcast.sources.tables import publish, read_stream, read_table
 from reelcast.sources.workspace import scratch_scope
 from reelcast.streaming import fetches, forecasts, totals
@@ -39,6 +39,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"required": True, "help": "stored table to merge into; it is created from the films"},
     "output": {"required": True, "help": "folder for the results"},
     "popularity-pages": {"type": int, "default": POPULARITY_PAGES, "help": "pages of popular films to take"},
+    "also-csv": {"action": "store_true", "help": "write the tables as CSV as well"},
     "stage": {"choices": STAGES, "help": "run only this stage, even if it is finished"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; else end when caught up"},
     "files-per-batch": {"type": int, "help": "the most input files in one batch"},
@@ -98,16 +99,16 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_csv(read_films(spark, args.films), args.output)
 
 
-@_job("engineer", "films", "output")
+@_job("engineer", "films", "output", "also-csv")
 def _engineer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the engineered table and the model table."""
-    prepare.engineer(read_films(spark, args.films), args.output)
+    prepare.engineer(read_films(spark, args.films), args.output, also_csv=args.also_csv)
 
 
 @_job("scale", "model-table", "output")
 def _scale(spark: SparkSession, args: argparse.Namespace) -> None:
     """Standardise the model table by its training films."""
-    prepare.scale(read_table(spark, args.model_table), args.output)
+    prepare.scale(read_output(spark, args.model_table), args.output)
 
 
 @_job("profile-people", "films", "output")
@@ -119,13 +120,13 @@ def _profile_people(spark: SparkSession, args: argparse.Namespace) -> None:
 @_job("train", "model-table", "models")
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and compare four regressors and save the best."""
-    train.train(read_table(spark, args.model_table), args.models).show(truncate=False)
+    train.train(read_output(spark, args.model_table), args.models).show(truncate=False)
 
 
 @_job("tune", "model-table", "models")
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate boosting settings and save the best."""
-    train.tune(read_table(spark, args.model_table), args.models)
+    train.tune(read_output(spark, args.model_table), args.models)
 
 
 @_job("validate", "scenarios", "output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import threading
@@ -9,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from operator import add
 from pathlib import Path
 from typing import TypeVar
@@ -50,6 +52,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+@cache
+def tune_worker() -> None:
+    """Prepare this Python worker, once, for a long run of short NumPy tasks."""
+    # Spark collects garbage after every task, which would otherwise walk all imported modules.
+    gc.freeze()
+    # Having freed a block this large, glibc reuses the memory of temporary arrays instead of mapping new pages.
+    np.empty(30 * 2**20, np.uint8)
+
+
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

@@ -13,8 +13,8 @@ from reelcast.catalogue.updates import (
     history_table,
     is_removed,
 )
-from reelcast.sources.film_tables import current_films
 from reelcast.sources.keyed_table import KeyedTable
+from reelcast.sources.outputs import current_films
 from reelcast.sources.workspace import materialize
 
 

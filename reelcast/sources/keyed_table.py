@@ -57,7 +57,7 @@ class KeyedTable:
         """The rows as they are now. Later writes do not affect the result."""
         version = self._current()
         snapshot, *change_sets = self._layers(version)
-        rows = self.spark.read.schema(_schema_of(version)).parquet(snapshot)
+        rows = self.spark.read.schema(version.schema).parquet(snapshot)
         if not change_sets:
             return rows
         changes = self._changes(version)
@@ -72,7 +72,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, *, delete_if: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows``, one per key. Those that meet ``delete_if`` remove their key."""
         version = self._current()
-        rows = conform(rows, _schema_of(version), f"changes to {self.path}")
+        rows = conform(rows, version.schema, f"changes to {self.path}")
         below = [*version.notes["lies_on"], version.number]
         self._write(rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if), below, batch_id)
         if len(below) >= self.max_change_sets:
@@ -106,7 +106,7 @@ class KeyedTable:
         return [version_folder(self.path, number) for number in (*version.notes["lies_on"], version.number)]
 
     def _changes(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(_schema_of(version).add(_DELETED, T.BooleanType()))
+        reader = self.spark.read.schema(version.schema.add(_DELETED, T.BooleanType()))
         change_sets = enumerate(self._layers(version)[1:])
         numbered = (reader.parquet(folder).withColumn("_layer", F.lit(layer)) for layer, folder in change_sets)
         return reduce(DataFrame.unionByName, numbered)
@@ -116,14 +116,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, lies_on: list[int], batch_id: int | None) -> None:
         notes = {"schema": rows.drop(_DELETED).schema.jsonValue(), "lies_on": lies_on, "batch_id": batch_id}
-        with new_version(self.spark, self.path, format="keyed", **notes) as folder:
+        with new_version(self.spark, self.path, format="keyed", key=self.key, **notes) as folder:
             rows.write.parquet(folder)
 
 
-def _schema_of(version: Version) -> T.StructType:
-    return T.StructType.fromJson(version.notes["schema"])
-
-
 def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``, or is there with a lower version."""
     known = stored.select(*key, F.struct(*version).alias("_known"))

@@ -1,4 +1,4 @@
-"""Open a raw film table in any of the forms that jobs leave it in."""
+"""Open a table in any of the forms that jobs leave it in."""
 
 from __future__ import annotations
 
@@ -12,15 +12,15 @@ from reelcast.sources.tables import read_table
 from reelcast.sources.versions import current_version
 
 
-def read_films(spark: SparkSession, path: str) -> DataFrame:
-    """The films in Parquet files, in a published Parquet or CSV table, or in a table that takes upserts."""
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a published Parquet or CSV table, of one that takes upserts, or of plain Parquet files."""
     version = current_version(spark, path)
     form = version.notes.get("format") if version else None
     if form == "csv":
-        return read_csv(spark, path, schemas.FILM)
+        return read_csv(spark, version.folder, version.schema)
     if form == "keyed":
-        return schemas.conform(current_films(spark, path), schemas.FILM, path)
-    return read_table(spark, path, schemas.FILM)
+        return KeyedTable(spark, path, version.notes["key"]).read()
+    return read_table(spark, path)
 
 
 def current_films(spark: SparkSession, path: str) -> DataFrame:
@@ -28,4 +28,12 @@ def current_films(spark: SparkSession, path: str) -> DataFrame:
 
     The other versions stay in the table, so that an older one arriving late cannot bring a film back.
     """
-    return KeyedTable(spark, path, ["id"]).read().where(has_amounts())
+    return read_output(spark, path).where(has_amounts())
+
+
+def read_films(spark: SparkSession, path: str) -> DataFrame:
+    """A raw film table in any form, checked against its schema."""
+    version = current_version(spark, path)
+    takes_upserts = version is not None and version.notes.get("format") == "keyed"
+    films = current_films(spark, path) if takes_upserts else read_output(spark, path)
+    return schemas.conform(films, schemas.FILM, path)

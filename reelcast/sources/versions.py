@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from reelcast.sources import files
 
@@ -26,6 +27,11 @@ class Version(NamedTuple):
     folder: str
     notes: dict[str, Any]
 
+    @property
+    def schema(self) -> T.StructType:
+        """The schema in the notes, for the formats that keep one there."""
+        return T.StructType.fromJson(self.notes["schema"])
+
 
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in files.matching_names(spark, f"{path}/v{'[0-9]' * _DIGITS}")]

@@ -9,8 +9,8 @@ from reelcast import schemas
 from reelcast.collection.extraction import ALL_EXTRACTORS, judge_and_extract, successes
 from reelcast.collection.progress import daily_outcomes
 from reelcast.sources.documents import FETCH_ORDER
-from reelcast.sources.film_tables import current_films
 from reelcast.sources.keyed_table import KeyedTable
+from reelcast.sources.outputs import current_films
 from reelcast.streaming.runner import start
 
 

@@ -11,7 +11,7 @@ from reelcast.collection import candidates, progress, revisions
 from reelcast.collection.extraction import flatten_documents
 from reelcast.plans import collect
 from reelcast.sources.documents import read_document_files
-from reelcast.sources.film_tables import read_films
+from reelcast.sources.outputs import read_films
 from reelcast.sources.tables import read_table
 from tests.builders import fetch, film, frame, listing
 from tests.comparing import by_key

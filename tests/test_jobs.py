@@ -15,16 +15,16 @@ from reelcast.models.trees.boosting import BoostingSettings
 from reelcast.models.trees.forest import ForestSettings
 from reelcast.plans import train
 from reelcast.plans.end_to_end import STAGES, ForecastRun, StageNotReady
+from reelcast.sources.outputs import read_output
 from reelcast.sources.tables import load, read_table, small_table
-from reelcast.sources.versions import current_folder
 from tests.comparing import assert_same_rows, by_key, run_sql, stated_result
 
 # Restarts do not depend on model size. The full-size models are tested through the command line.
 SMALL_MODELS = selection.TrainingSettings(forest=ForestSettings(trees=10), boosting=BoostingSettings(rounds=20))
 
 
-def run_job(job: str, **options) -> None:
-    cli.main([job, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+def run_job(*words: str, **options) -> None:
+    cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 @pytest.fixture(scope="module")
@@ -34,17 +34,17 @@ def data_dir(data_root):
 
 @pytest.fixture(scope="module")
 def folder(spark, data_dir, tmp_path_factory):
-    """The output of the chain from the raw table, handed over as CSV, to the forecasts."""
+    """The output of the chain from the raw table to the forecasts, with tables handed over as CSV."""
     out, films = tmp_path_factory.mktemp("jobs"), data_dir / "films.parquet"
     run_job("export-csv", films=films, output=out / "csv")
-    run_job("engineer", films=out / "csv", output=out)
-    run_job("train", model_table=out / "model_table", models=out)
+    run_job("engineer", "--also-csv", films=out / "csv", output=out)
+    run_job("train", model_table=out / "model_table_csv", models=out)
     run_job("score", scenarios=data_dir / "scenarios.parquet", films=films, models=out, output=out)
     return out
 
 
 def test_every_model_beats_the_budget_line_and_the_best_is_saved(spark, data_dir, folder):
-    comparison = spark.read.csv(current_folder(spark, f"{folder}/comparison"), header=True, inferSchema=True)
+    comparison = read_output(spark, f"{folder}/comparison")
     rows, (baseline,) = by_key(comparison, "model"), stated_result("budget_baseline_metrics", data_dir).to_pylist()
     assert set(rows) == {selection.LINEAR, selection.RIDGE, selection.FOREST, selection.BOOSTING}
     for row in rows.values():

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reelcast import schemas
 from reelcast.catalogue.updates import history_table
 from reelcast.plans import maintain
-from reelcast.sources.film_tables import read_films
 from reelcast.sources.keyed_table import KeyedTable
+from reelcast.sources.outputs import read_films
 from reelcast.sources.tables import publish, read_table, small_table
 from reelcast.sources.workspace import materialize, scratch_scope
 from tests.builders import film, frame, update
