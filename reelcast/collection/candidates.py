@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.operators.ranking import top_n, top_n_per_group
+from reelcast.operators.ranking import distinct_contenders, top_n, top_n_per_group
 
 PAGE_SIZE = 20
 POPULARITY_PAGES = 20
@@ -40,10 +40,9 @@ def most_voted_per_year(
         _eligible(listings, min_votes=30)
         .where(F.col("release_date").between(f"{first_year}-01-01", f"{last_year}-12-31"))
         .select("id", F.year("release_date").alias("release_year"), "title", "vote_count")
-        .distinct()
     )
-    order = [F.desc("vote_count"), "id"]
-    ranked = top_n_per_group(films, ["release_year"], order, pages * PAGE_SIZE, spread_by=["id"])
+    group, order, n = ["release_year"], [F.desc("vote_count"), "id"], pages * PAGE_SIZE
+    ranked = top_n_per_group(distinct_contenders(films, group, order, n), group, order, n)
     return ranked.select("id", "release_year", "rank", "title", "vote_count")
 
 
@@ -61,8 +60,9 @@ def highest_revenue(listings: DataFrame, pages: int = 19) -> DataFrame:
 
 def _first_pages(films: DataFrame, measure: str, pages: int, *, descending: bool) -> DataFrame:
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    ranked = top_n(films.select("id", "title", measure).distinct(), [direction(measure), "id"], pages * PAGE_SIZE)
-    return ranked.select("id", "rank", "title", measure)
+    order, n = [direction(measure), "id"], pages * PAGE_SIZE
+    contenders = distinct_contenders(films.select("id", "title", measure), [], order, n)
+    return top_n(contenders, order, n).select("id", "rank", "title", measure)
 
 
 def choose_candidates(listings: DataFrame, popularity_pages: int = POPULARITY_PAGES) -> DataFrame:

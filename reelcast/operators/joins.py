@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from reelcast.session import shuffle_partitions
 
-SALT = "_salt"
+_SALT = "_salt"
 BROADCAST_BYTES = 32 * 2**20
 
 
-def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a salt column. It is a hash of ``spread_by``, so a retried task assigns the same salts."""
     salts = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 
 def lookup(
@@ -27,9 +27,9 @@ def lookup(
     The facts of one key are spread over many tasks by a salt. A dimension row is copied only to
     the salts that ask for it, so rare keys cost nothing extra. ``facts`` is read twice.
     """
-    facts = salted(facts, spread_by)
-    asked_for = facts.select(*on, SALT).distinct().join(dimension, list(on))
-    return facts.join(asked_for, [*on, SALT], how).drop(SALT)
+    facts = _salted(facts, spread_by)
+    asked_for = facts.select(*on, _SALT).distinct().join(dimension, list(on))
+    return facts.join(asked_for, [*on, _SALT], how).drop(_SALT)
 
 
 def restrict(

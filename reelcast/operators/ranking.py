@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.operators.joins import SALT, salted
-
 Ordering = Sequence[Column | str]
 
 
@@ -24,15 +22,21 @@ def top_n(rows: DataFrame, order: Ordering, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_n_per_group(
-    rows: DataFrame, group: Sequence[str], order: Ordering, n: int, *, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def top_n_per_group(rows: DataFrame, group: Sequence[str], order: Ordering, n: int) -> DataFrame:
     """The first ``n`` rows of each group with their ``rank`` from 1.
 
-    Spark keeps only ``n`` rows per group and input partition before the shuffle. Where groups are
-    few and large, ``spread_by`` adds a salted stage that ranks each group in many tasks first.
+    Spark keeps only ``n`` rows per group and input partition before the shuffle, so even a huge
+    group arrives small.
     """
-    if spread_by:
-        rows = top_n_per_group(salted(rows, spread_by), [*group, SALT], order, n).drop(SALT, "rank")
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def distinct_contenders(rows: DataFrame, group: Sequence[str], order: Ordering, n: int) -> DataFrame:
+    """Distinct rows that include each group's first ``n``. Only copies may tie in ``order``.
+
+    A plain ``distinct`` would shuffle the whole table; here each input partition sends its first ``n``.
+    """
+    place = F.dense_rank().over(Window.partitionBy("_partition", *group).orderBy(*order))
+    placed = rows.withColumn("_partition", F.spark_partition_id()).withColumn("_place", place)
+    return placed.where(F.col("_place") <= n).select(*rows.columns).distinct()

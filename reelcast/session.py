@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods than this; the widest projections run faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a small cached batch be written as a few files instead of one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative fits replace their checkpoints as they go; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting runs hundreds of short Python stages, each of which would wait on TCP acknowledgements.

@@ -62,6 +62,10 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 def current_folder(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version, or the path itself if it holds plain files."""
     version = current_version(spark, path)
-    if version is None and _numbers(spark, path):
+    if version:
+        return version.folder
+    if _numbers(spark, path):
         raise FileNotFoundError(f"{path} holds only unfinished output.")
-    return version.folder if version else path
+    if not files.matching_names(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    return path

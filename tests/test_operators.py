@@ -13,7 +13,7 @@ from reelcast.operators.joins import lookup, restrict
 from reelcast.operators.median import exact_median
 from reelcast.operators.moments import moments_by_group
 from reelcast.operators.range_top import top_n_in_ranges
-from reelcast.operators.ranking import latest_per_key, top_n_per_group
+from reelcast.operators.ranking import distinct_contenders, latest_per_key, top_n_per_group
 from reelcast.operators.running import with_previous, with_prior_sums
 from reelcast.operators.segments import SEGMENT, Segments
 from reelcast.operators.substring_join import join_contained_terms
@@ -99,10 +99,13 @@ def test_latest_per_key_keeps_whole_rows(rows):
     assert {row.name: tuple(row) for row in latest.collect()} == expected
 
 
-def test_salted_top_n_equals_plain_top_n(rows):
+def test_contenders_hold_the_top_rows_however_often_they_repeat(rows):
     order = [F.desc("amount"), "id"]
-    spread = top_n_per_group(rows, ["name"], order, 7, spread_by=["id"])
-    assert set(spread.collect()) == set(top_n_per_group(rows, ["name"], order, 7).collect())
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("id") % 20))).drop("copy")
+    top = top_n_per_group(distinct_contenders(repeated, ["name"], order, 7), ["name"], order, 7)
+    best_first = sorted(ROWS, key=lambda row: (-row[3], row[0]))
+    groups = ([row for row in best_first if row[1] == name] for name in {row[1] for row in ROWS})
+    assert sorted(top.collect()) == sorted((*row, rank) for group in groups for rank, row in enumerate(group[:7], 1))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
