@@ -16,7 +16,9 @@ from reelcast.sources.workspace import materialize
 # A film's versions are ordered by these columns, which are null for its original row.
 UPDATE_ORDER = ("collected_at", "update_id")
 
-_HISTORY_INPUTS = ("id", "release_date", "revenue", *ROLE_COLUMNS.values())
+# The film columns that track records are computed from.
+HISTORY_INPUTS = ("id", "release_date", "revenue", *ROLE_COLUMNS.values())
+
 _TOTALS = {role: (f"{role}_prior_films", f"{role}_prior_revenue") for role in ROLE_COLUMNS}
 
 
@@ -32,21 +34,19 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def history_table(films: DataFrame) -> DataFrame:
     """Per usable film, both track records as exact totals, beside the facts they are computed from."""
-    films = usable_films(films).select(*_HISTORY_INPUTS)
+    films = usable_films(films).select(*HISTORY_INPUTS)
     return films.join(track_records(films), "id")
 
 
-def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of a history table that must be written for it to reflect ``updates``.
+def history_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of a history table that must be written to reflect the ``latest`` version of some films.
 
     ``change`` is 'added', 'removed' or 'changed', and null if only a film's own facts differ.
     Only the people named by an updated film, before or after, have their track records recomputed.
     """
-    latest = latest_updates(updates.select(*_HISTORY_INPUTS, "budget", *UPDATE_ORDER))
-    latest = materialize(latest, "latest-updates")
-    arriving = usable_films(latest).select(*_HISTORY_INPUTS)
-    leaving = materialize(restrict(history, latest.select("id")).select(*_HISTORY_INPUTS), "replaced-films")
-    staying = history.select(*_HISTORY_INPUTS).join(latest.select("id"), "id", "left_anti")
+    arriving = usable_films(latest).select(*HISTORY_INPUTS)
+    leaving = materialize(restrict(history, latest.select("id")).select(*HISTORY_INPUTS), "replaced-films")
+    staying = history.select(*HISTORY_INPUTS).join(latest.select("id"), "id", "left_anti")
 
     affected = latest.select("id", F.lit(True).alias("is_updated"))
     affected = affected.join(arriving.select("id", F.struct("*").alias("new")), "id", "left")
@@ -63,7 +63,7 @@ def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
 def _compare(films: DataFrame) -> DataFrame:
     """Complete each affected film from its ``old`` row, and keep it if anything differs."""
     old = F.col("old")
-    facts = [name for name in _HISTORY_INPUTS if name != "id"]
+    facts = [name for name in HISTORY_INPUTS if name != "id"]
     totals = [name for names in _TOTALS.values() for name in names]
     is_gone = F.col("is_updated").isNotNull() & F.col("new").isNull()
     films = films.withColumns(
@@ -78,7 +78,7 @@ def _compare(films: DataFrame) -> DataFrame:
     return (
         films.withColumn("change", change)
         .where(F.col("change").isNotNull() | (~is_gone & ~agrees_with(old, facts)))
-        .select(*_HISTORY_INPUTS, *totals, "change")
+        .select(*HISTORY_INPUTS, *totals, "change")
     )
 
 

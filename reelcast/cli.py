@@ -157,11 +157,10 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     maintain.upsert(read_films(spark, args.films), read_table(spark, args.updates), args.table)
 
 
-@_job("refresh-history", "films", "updates", "table", "output")
+@_job("refresh-history", "films", "updates", "output")
 def _refresh_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge film updates into a stored history table and write the changed track records."""
-    changes = maintain.refresh_history(read_films(spark, args.films), read_table(spark, args.updates), args.table)
-    publish(changes, args.output)
+    maintain.refresh_history(read_films(spark, args.films), read_table(spark, args.updates), args.output)
 
 
 @_job("stream-films", "fetches", *_STREAM_OPTIONS)

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 from reelcast import schemas
 from reelcast.catalogue.updates import (
+    HISTORY_INPUTS,
     UPDATE_ORDER,
     as_first_versions,
     change_report,
     history_changes,
     history_table,
     is_removed,
+    latest_updates,
 )
-from reelcast.sources.keyed_table import KeyedTable
+from reelcast.sources.keyed_table import KeyedTable, newer_rows
 from reelcast.sources.outputs import current_films
+from reelcast.sources.tables import publish
 from reelcast.sources.workspace import materialize
 
 
@@ -31,16 +34,22 @@ def upsert(films: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
     return current_films(films.sparkSession, table_path).select(*schemas.FILM.names, "update_id")
 
 
-def refresh_history(films: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
-    """Merge the effects of updates into a stored history table, which starts from ``films``.
+def refresh_history(films: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+    """Merge the effects of updates into the stored ``history`` table, which starts from ``films``.
 
-    Returns the films whose track records changed. For each film that it names, ``updates`` must
-    include the newest version so far. Afterwards the table equals a full rebuild.
+    Publishes and returns the ``changes`` to track records. Updates may come in any order and more
+    than once; the table always equals a full rebuild from the newest ones.
     """
-    updates = schemas.conform(updates, schemas.FILM_UPDATE, "film updates")
-    table = KeyedTable(films.sparkSession, table_path, ["id"])
-    if not table.exists():
-        table.replace(history_table(films))
-    changes = materialize(history_changes(table.read(), updates), "history-changes")
-    table.merge(changes.drop("change"), delete_if=is_removed())
-    return change_report(changes)
+    spark, updates = films.sparkSession, schemas.conform(updates, schemas.FILM_UPDATE, "film updates")
+    history = KeyedTable(spark, f"{output}/history", ["id"])
+    if not history.exists():
+        history.replace(history_table(films))
+    applied = KeyedTable(spark, f"{output}/applied_updates", ["id"]).created(updates.select("id", *UPDATE_ORDER).schema)
+
+    latest = latest_updates(updates.select(*HISTORY_INPUTS, "budget", *UPDATE_ORDER))
+    latest = materialize(newer_rows(latest, applied.read(), ["id"], UPDATE_ORDER), "latest-updates")
+    changes = materialize(history_changes(history.read(), latest), "history-changes")
+    report = publish(change_report(changes), f"{output}/changes")
+    history.merge(changes.drop("change"), delete_if=is_removed())
+    applied.merge(latest)
+    return report

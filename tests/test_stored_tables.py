@@ -10,7 +10,7 @@ from reelcast import schemas
 from reelcast.catalogue.updates import history_table
 from reelcast.plans import maintain
 from reelcast.sources.keyed_table import KeyedTable
-from reelcast.sources.outputs import read_films
+from reelcast.sources.outputs import read_films, read_output
 from reelcast.sources.tables import publish, read_table, small_table
 from reelcast.sources.workspace import materialize, scratch_scope
 from tests.builders import film, frame, update
@@ -107,7 +107,9 @@ def test_refreshed_history_equals_a_rebuild(spark, tmp_path):
         assert not maintain.refresh_history(films, updates, str(tmp_path)).isEmpty()
         current |= {row["id"]: row for row in batch}
         rebuilt = history_table(frame(spark, list(current.values()), schemas.FILM))
-        assert_same_rows(KeyedTable(spark, str(tmp_path), ["id"]).read(), rebuilt)
+        assert_same_rows(read_output(spark, f"{tmp_path}/history"), rebuilt)
 
-    assert maintain.refresh_history(films, updates, str(tmp_path)).isEmpty()
-    assert_same_rows(KeyedTable(spark, str(tmp_path), ["id"]).read(), rebuilt)
+    late = [update(9000 + row["id"], row["id"], hour=-1, **facts()) for row in batch[:20]]
+    late_and_repeated = frame(spark, late + batch[20:], schemas.FILM_UPDATE)
+    assert maintain.refresh_history(films, late_and_repeated, str(tmp_path)).isEmpty()
+    assert_same_rows(read_output(spark, f"{tmp_path}/history"), rebuilt)
