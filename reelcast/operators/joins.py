@@ -32,17 +32,30 @@ def lookup(
     return facts.join(asked_for, [*on, _SALT], how).drop(_SALT)
 
 
-def restrict(
-    rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = (), max_bytes: int = BROADCAST_BYTES
+def measured_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str] = (),
+    how: str = "left",
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows that match one of the distinct ``keys``, on all columns of ``keys``.
+    """Join ``facts`` to a ``dimension`` that is measured first, and so should be cheap to read twice.
 
-    The keys are measured first. If they are small they are broadcast and ``rows`` stays where it
-    is. Otherwise both are shuffled, salted by ``spread_by`` if a key can repeat in ``rows``.
+    If it is small it is broadcast and ``facts`` stays where it is. Otherwise both are shuffled,
+    salted by ``spread_by`` if a key can repeat in ``facts``.
     """
-    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        return facts.join(F.broadcast(dimension), list(on), how)
     if spread_by:
-        return lookup(rows, keys, keys.columns, spread_by=spread_by, how="left_semi")
-    return rows.join(keys, keys.columns, "left_semi")
+        return lookup(facts, dimension, on, spread_by=spread_by, how=how)
+    return facts.join(dimension, list(on), how)
+
+
+def restrict(
+    rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = (), max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows that match one of the distinct ``keys`` on all their columns, as a :func:`measured_join`."""
+    return measured_join(rows, keys, keys.columns, spread_by=spread_by, how="left_semi", max_bytes=max_bytes)
