@@ -11,6 +11,8 @@ from reelcast.llm.arrays import offsets_of
 # The trie nodes that the characters read so far can reach, each with the fewest edits it takes.
 _State = frozenset[tuple[int, int]]
 
+WILDCARD = "*"
+
 _DEAD, _START = 0, 1
 _UNEXPLORED = -1
 _MAX_TRANSITIONS = 2**21
@@ -18,15 +20,17 @@ _WORDS_AT_ONCE = 2**14
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must be spelled right, since almost any change turns them into another word."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Short terms and stems must be spelled right, since almost any change turns them into another word."""
+    return 0 if len(term) < 5 or term.endswith(WILDCARD) else 1 if len(term) < 9 else 2
 
 
 class LexiconAutomaton:
     """The intersection of a Levenshtein automaton with the trie of some terms.
 
-    It is made deterministic on demand: a transition is worked out when a word first needs it, and is a
-    table lookup from then on. The table is dropped and rebuilt when it has grown too large.
+    A term that ends in ``*`` is a stem, and stands for all longer words that begin with it.
+
+    The automaton is made deterministic on demand: a transition is worked out when a word first needs it,
+    and is a table lookup from then on. The table is dropped and rebuilt when it has grown too large.
     """
 
     def __init__(self, terms: Sequence[str]) -> None:
@@ -37,13 +41,15 @@ class LexiconAutomaton:
         self._children: list[dict[int, int]] = [{}]
         self._edits_below = [0]
         self._ends: dict[int, tuple[int, int]] = {}
+        # After a stem, every letter leads to a node of its own that no letter leaves.
+        self._endings: dict[int, int] = {}
         for number, term in enumerate(terms):
             path = [0]
-            for character in term:
-                path.append(self._children[path[-1]].setdefault(letters[character], len(self._children)))
-                if path[-1] == len(self._children):
-                    self._children.append({})
-                    self._edits_below.append(0)
+            for character in term.removesuffix(WILDCARD):
+                path.append(self._node(self._children[path[-1]], letters[character]))
+            if term.endswith(WILDCARD):
+                path.append(self._node(self._endings, path[-1]))
+                self._endings[path[-1]] = path[-1]
             self._ends.setdefault(path[-1], (number, allowed_edits(term)))
             for node in path:
                 self._edits_below[node] = max(self._edits_below[node], allowed_edits(term))
@@ -62,6 +68,14 @@ class LexiconAutomaton:
             found.append(self._accepts[reached])
         return np.concatenate(found).T
 
+    def _node(self, edges: dict[int, int], label: int) -> int:
+        """The node that an edge leads to. Both are added if there is no such edge."""
+        if label not in edges:
+            edges[label] = len(self._children)
+            self._children.append({})
+            self._edits_below.append(0)
+        return edges[label]
+
     def _run(self, words: Sequence[str]) -> np.ndarray:
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         letters = np.searchsorted(self._alphabet, points)
@@ -85,6 +99,8 @@ class LexiconAutomaton:
         options = []
         for node, edits in self._states[source]:
             options.append((node, edits + 1))
+            if node in self._endings:
+                options.append((self._endings[node], edits))
             options.extend((child, edits + (label != letter)) for label, child in self._children[node].items())
         return self._closure(options)
 

@@ -45,7 +45,7 @@ _HIT = T.StructType(
 _WORD_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 _MASKING_BYTES = byte_set(b"!$*@")
 _QUOTES = "\"“”„«»‹›"
-_OPENED = re.compile(rf"(?:(?<!\S)[(\[]?[{_QUOTES}'‘](?=\S)|«\s)(?:[^{_QUOTES}'’\n]|['’](?=\w))*\Z")
+_OPENED = re.compile(rf"(?:(?<!\S)[(\[]?[{_QUOTES}'‘](?!\s)|«\s)(?:[^{_QUOTES}'’\n]|['’](?=\w))*\Z")
 _CLOSED = re.compile(rf"[^{_QUOTES}\n]*?[{_QUOTES}'’](?!\w)")
 
 
@@ -73,8 +73,8 @@ class ContextRules:
 class ToxicityModel:
     """A lexicon and the curve from its evidence to a score.
 
-    ``terms`` maps lower-case terms, strongest first, to their weights at 0, 1 and 2 edits. ``ordinary``
-    holds words that resemble a term but are harmless. The log odds of a text are
+    ``terms`` maps lower-case terms and stems (``stem*``), strongest first, to their weights at 0, 1 and 2
+    edits. ``ordinary`` holds words that resemble a term but are harmless. The log odds of a text are
     ``bias + slope * ln(1 + evidence)``.
     """
 
@@ -95,7 +95,7 @@ class ToxicityModel:
         encoded = words.values.dictionary_encode()
         spellings, spelling = encoded.dictionary.cast(pa.string()).to_numpy(False).tolist(), encoded.indices.to_numpy()
         term, distance = self.automaton.match(spellings)
-        term[[number for number in np.flatnonzero(distance > 0) if spellings[number] in self.ordinary]] = -1
+        term[[number for number in np.flatnonzero(term >= 0) if spellings[number] in self.ordinary]] = -1
 
         found = np.flatnonzero(term[spelling] >= 0)
         text, spelling = np.searchsorted(words.offsets, found, "right") - 1, spelling[found]

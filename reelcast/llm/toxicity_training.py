@@ -2,7 +2,8 @@
 
 All labelled documents are counted; none are sampled. A word becomes a term if its uses fall into toxic
 documents far more often than chance explains. Uses with the same neighbouring words count once, so that
-the harmless words of a much-copied toxic text do not pass for abuse.
+the harmless words of a much-copied toxic text do not pass for abuse. The forms of a rare word pool their
+uses under their common stem.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcast.llm.levenshtein import LexiconAutomaton
+from reelcast.llm.levenshtein import WILDCARD, LexiconAutomaton
 from reelcast.llm.texts import map_texts, slices
 from reelcast.llm.toxicity import ContextRules, ToxicityModel, evidence, score_toxicity, split_words
 from reelcast.operators.tasks import ship_package
@@ -26,6 +28,8 @@ from reelcast.sources.workspace import Scratch
 
 _CLASSES = "clean", "toxic"
 _SKETCH_BITS = 64
+_STEM_LENGTHS = list(range(4, 11))
+_MIN_STEM_FORMS = 4
 _NEWTON_STEPS = 100
 _CURVE_PENALTY = 0.02
 
@@ -35,9 +39,10 @@ class LexiconSettings:
     """Prior beliefs, and the bounds on the size of the model.
 
     About ``expected_terms`` words are taken to be abusive, each with ``odds_ratio`` times the usual odds
-    of standing in a toxic text. Words with at least ``min_belief`` of being such are kept, at most the
-    ``max_terms`` strongest. Where the labels say nothing else, a word one or two edits from a term has
-    ``variant_trust`` of its weight; the ``max_ordinary`` commonest harmless look-alikes have none.
+    of standing in a toxic text. Words with several toxic uses and at least ``min_belief`` of being such
+    are kept, at most the ``max_terms`` strongest. Where the labels say nothing else, a word one or two
+    edits from a term has ``variant_trust`` of its weight; the ``max_ordinary`` commonest harmless
+    look-alikes have none.
     """
 
     expected_terms: int = 100
@@ -65,7 +70,7 @@ def fit_toxicity_model(labelled: DataFrame, settings: LexiconSettings = LexiconS
         if not clean or not toxic:
             return ToxicityModel({}, context=settings.context)
         toxic_share = toxic / (clean + toxic)
-        strengths = _term_strengths(uses, words, toxic_share, settings)
+        strengths = _term_strengths(uses.unionByName(_stem_uses(uses)), words, toxic_share, settings)
         variants = scratch.materialize(_variants(uses, list(strengths)), "variants")
         return _calibrated(_lexicon(strengths, variants, toxic_share, settings), examples)
 
@@ -102,6 +107,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([encoded.dictionary.cast(pa.string()), *counts, *sketches], names)
 
 
+def _stem_uses(uses: DataFrame) -> DataFrame:
+    """The summed uses of all words with the same beginning, where several of those words are mostly toxic."""
+    stems = uses.withColumn("letters", F.explode(F.lit(_STEM_LENGTHS))).where(F.col("letters") < F.length("word"))
+    stem = F.concat(F.left("word", "letters"), F.lit(WILDCARD)).alias("word")
+    forms = F.count_if(F.col("toxic") > F.col("clean")).alias("forms")
+    pooled = stems.groupBy(stem).agg(*(F.sum(kind).alias(kind) for kind in _CLASSES), forms)
+    return pooled.where(F.col("forms") >= _MIN_STEM_FORMS).drop("forms")
+
+
 def _term_strengths(uses: DataFrame, words: int, toxic_share: float, settings: LexiconSettings) -> dict[str, float]:
     """The terms, strongest first: the belief that a word is abusive, times the log odds ratio of its uses."""
     clean, toxic = map(F.col, _CLASSES)
@@ -109,20 +123,21 @@ def _term_strengths(uses: DataFrame, words: int, toxic_share: float, settings: L
     per_use = math.log1p(toxic_share * (settings.odds_ratio - 1))
     belief = 1 / (1 + F.exp((clean + toxic) * per_use - toxic * math.log(settings.odds_ratio)) / prior_odds)
     strength = belief * (F.log1p(toxic / toxic_share) - F.log1p(clean / (1 - toxic_share)))
-    terms = uses.where(belief >= settings.min_belief).select("word", strength.alias("strength"))
+    terms = uses.where((toxic > 1) & (belief >= settings.min_belief)).select("word", strength.alias("strength"))
     return dict(terms.orderBy(F.desc("strength"), "word").limit(settings.max_terms).collect())
 
 
 def _variants(uses: DataFrame, terms: list[str]) -> DataFrame:
-    """The words that the automaton takes for a misspelling, with the ``term``'s number and the ``distance``."""
+    """The words that match a term without being one, with the ``term``'s number and the ``distance``."""
     spark = uses.sparkSession
     automaton = spark.sparkContext.broadcast(LexiconAutomaton(terms))
 
     def nearest(words: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(automaton.value.match(words.to_pylist())), ["term", "distance"])
+        is_term = pc.is_in(words, pa.array(terms, words.type))
+        return pa.StructArray.from_arrays(automaton.value.match(words.to_pylist()), ["term", "distance"], mask=is_term)
 
     match = map_texts(spark, F.col("word"), nearest, T.StructType.fromDDL("term long, distance long"))
-    return uses.withColumn("match", match).select(*uses.columns, "match.*").where("distance > 0")
+    return uses.withColumn("match", match).select(*uses.columns, "match.*").where("distance >= 0")
 
 
 def _lexicon(
@@ -130,9 +145,9 @@ def _lexicon(
 ) -> ToxicityModel:
     """Weigh each term's misspellings by how much more often than by chance the known ones were toxic."""
     is_toxic = F.col("toxic") > F.col("clean")
-    tallies = variants.groupBy("term", "distance").agg(F.count("*"), F.count_if(is_toxic)).collect()
+    tallies = variants.where("distance > 0").groupBy("term", "distance").agg(F.count("*"), F.count_if(is_toxic))
     trust = np.tile([1.0, *settings.variant_trust], (len(strengths), 1))
-    for term, distance, seen, toxic in tallies:
+    for term, distance, seen, toxic in tallies.collect():
         trust[term, distance] = max(trust[term, distance] + toxic - toxic_share * seen, 0) / (seen + 1)
     ordinary = variants.where(~is_toxic).orderBy(F.desc("clean"), "word").limit(settings.max_ordinary)
     weights = {term: tuple((strength * shares).tolist()) for (term, strength), shares in zip(strengths.items(), trust)}
