@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcast import schemas
 from reelcast.collection.candidates import POPULARITY_PAGES
 from reelcast.models.base import NoTrainingFilms
+from reelcast.models.selection import TrainingSettings
+from reelcast.models.trees.grid import MAX_BINS
 from reelcast.plans import collect, maintain, prepare, score, train
 from reelcast.plans.end_to_end import STAGES, ForecastRun, StageNotReady
 from reelcast.queries.index import QUERIES
@@ -34,7 +36,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "films": {"required": True, "help": "raw film table: Parquet files, or the output of another job"},
     "updates": {"required": True, "help": "Parquet table of film updates"},
     "scenarios": {"required": True, "help": "Parquet table of scenarios"},
-    "model-table": {"required": True, "help": "the model_table that the engineer job published"},
+    "model-table": {"required": True, "help": "the engineer job's model_table, or Parquet or CSV files like it"},
+    "max-bins": {"type": int, "default": MAX_BINS, "help": "the most bins per feature that trees split between"},
     "models": {"required": True, "help": "model folder"},
     "table": {"required": True, "help": "stored table to merge into; it is created from the films"},
     "output": {"required": True, "help": "folder for the results"},
@@ -42,7 +45,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "also-csv": {"action": "store_true", "help": "write the tables as CSV as well"},
     "stage": {"choices": STAGES, "help": "run only this stage, even if it is finished"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; else end when caught up"},
-    "files-per-batch": {"type": int, "help": "the most input files in one batch"},
+    "files-per-batch": {"type": int, "help": "the most input files in one batch; else batches are bounded in bytes"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder with the input tables as <table>.parquet"},
 }
@@ -117,16 +120,17 @@ def _profile_people(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare.profile_people(read_films(spark, args.films), args.output)
 
 
-@_job("train", "model-table", "models")
+@_job("train", "model-table", "models", "max-bins")
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and compare four regressors and save the best."""
-    train.train(read_output(spark, args.model_table), args.models).show(truncate=False)
+    settings = TrainingSettings(max_bins=args.max_bins)
+    train.train(read_output(spark, args.model_table), args.models, settings).show(truncate=False)
 
 
-@_job("tune", "model-table", "models")
+@_job("tune", "model-table", "models", "max-bins")
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cross-validate boosting settings and save the best."""
-    train.tune(read_output(spark, args.model_table), args.models)
+    """Cross-validate boosting settings and save the best under <models>/tuned."""
+    train.tune(read_output(spark, args.model_table), args.models, max_bins=args.max_bins)
 
 
 @_job("validate", "scenarios", "output")
@@ -141,10 +145,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score.score(read_table(spark, args.scenarios), read_films(spark, args.films), args.models, args.output)
 
 
-@_job("run", "fetches", "fetches-format", "scenarios", "output", "stage")
+@_job("run", "fetches", "fetches-format", "scenarios", "output", "stage", "max-bins")
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Go from documents to forecasts, skipping the stages that an earlier run finished."""
-    run = ForecastRun(spark, args.output, _fetches(spark, args), read_table(spark, args.scenarios))
+    """Go from documents to forecasts, skipping the stages that an earlier run finished on the same input."""
+    settings = TrainingSettings(max_bins=args.max_bins)
+    run = ForecastRun(spark, args.output, _fetches(spark, args), read_table(spark, args.scenarios), settings)
     if args.stage:
         run.run_stage(args.stage)
     else:

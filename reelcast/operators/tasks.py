@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import io
 import math
 import threading
@@ -10,7 +9,6 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cache
 from operator import add
 from pathlib import Path
 from typing import TypeVar
@@ -52,15 +50,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
-@cache
-def tune_worker() -> None:
-    """Prepare this Python worker, once, for a long run of short NumPy tasks."""
-    # Spark collects garbage after every task, which would otherwise walk all imported modules.
-    gc.freeze()
-    # Having freed a block this large, glibc reuses the memory of temporary arrays instead of mapping new pages.
-    np.empty(30 * 2**20, np.uint8)
-
-
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
@@ -71,20 +60,25 @@ def add_up(partials: RDD[Result]) -> Result:
     return partials.treeReduce(add, max(math.ceil(math.log(partials.getNumPartitions(), _FAN_IN)), 1))
 
 
-def add_up_by_key(partials: RDD[tuple[int, Result]], key_count: int, fan_in: int = _FAN_IN) -> RDD[tuple[int, Result]]:
-    """The same for each of a few keys, all of which occur in every partition."""
+def add_up_by_key(
+    partials: RDD[tuple[int, Result]], key_count: int, fan_in: int = _FAN_IN, spread: int | None = None
+) -> RDD[tuple[int, Result]]:
+    """The same for each of the keys below ``key_count``.
+
+    With ``spread``, the caller promises that a key occurs once in each of that many consecutive partitions.
+    """
     partitions = partials.getNumPartitions()
+    groups = spread = spread or max(partitions, 2)
 
     def by_partition(number: int, pairs: Iterator[tuple[int, Result]]) -> Iterator[tuple[tuple[int, int], Result]]:
-        return (((key, number), value) for key, value in pairs)
+        return (((key, number % spread), value) for key, value in pairs)
 
-    sums, groups = partials.mapPartitionsWithIndex(by_partition), partitions
-    while True:
+    sums = partials.mapPartitionsWithIndex(by_partition)
+    while groups > 1:
         groups = math.ceil(groups / fan_in)
         coarser = sums.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
         sums = coarser.reduceByKey(add, min(partitions, groups * key_count), lambda key: key[1] * key_count + key[0])
-        if groups == 1:
-            return sums.map(lambda pair: (pair[0][0], pair[1]))
+    return sums.map(lambda pair: (pair[0][0], pair[1]))
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

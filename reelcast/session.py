@@ -14,10 +14,15 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets a small cached batch be written as a few files instead of one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Top lists of more than a thousand rows should also be cut in each partition before they are shuffled.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Iterative fits replace their checkpoints as they go; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting runs hundreds of short Python stages, each of which would wait on TCP acknowledgements.
+    # Boosting runs thousands of short Python stages, each of which would wait on TCP acknowledgements.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Lets glibc reuse the memory of NumPy's temporary arrays instead of mapping new pages for each.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     # Recording a call site for every column expression slows down building the wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept arbitrarily late rows, so the ids they have seen must be able to spill to disk.

@@ -1,4 +1,4 @@
-"""The queries that fit full-size tree models. Each takes a minute or more, so they run only with ``-m slow``."""
+"""The queries that fit full-size tree models. Those on the same films share one boosted model."""
 
 import numpy as np
 import pytest
@@ -7,12 +7,10 @@ from reelcast.features.tables import FEATURES
 from reelcast.queries import models, scenarios
 from tests.comparing import run_sql, stated_result
 
-pytestmark = pytest.mark.slow
-
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
-    return data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.01"
+    return data_root / "sf0.01"
 
 
 @pytest.fixture(scope="module")
