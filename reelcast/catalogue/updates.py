@@ -11,6 +11,7 @@ from reelcast.functions.columns import agrees_with
 from reelcast.functions.text import is_filled
 from reelcast.operators.joins import restrict
 from reelcast.operators.ranking import latest_per_key
+from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.workspace import materialize
 
 # A film's versions are ordered by these columns, which are null for its original row.
@@ -38,25 +39,26 @@ def history_table(films: DataFrame) -> DataFrame:
     return films.join(track_records(films), "id")
 
 
-def history_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
+def history_changes(history: KeyedTable, latest: DataFrame) -> DataFrame:
     """The rows of a history table that must be written to reflect the ``latest`` version of some films.
 
     ``change`` is 'added', 'removed' or 'changed', and null if only a film's own facts differ.
     Only the people named by an updated film, before or after, have their track records recomputed.
     """
     arriving = usable_films(latest).select(*HISTORY_INPUTS)
-    leaving = materialize(restrict(history, latest.select("id")).select(*HISTORY_INPUTS), "replaced-films")
-    staying = history.select(*HISTORY_INPUTS).join(latest.select("id"), "id", "left_anti")
+    leaving = materialize(history.lookup(latest).select(*HISTORY_INPUTS), "replaced-films")
+    known = history.read().select(*HISTORY_INPUTS)
 
     affected = latest.select("id", F.lit(True).alias("is_updated"))
     affected = affected.join(arriving.select("id", F.struct("*").alias("new")), "id", "left")
     for role, person in ROLE_COLUMNS.items():
         names = leaving.unionByName(arriving).select(person).where(is_filled(F.col(person))).distinct()
-        their_films = restrict(staying, names, spread_by=["id"]).unionByName(arriving)
-        affected = affected.join(track_record(materialize(their_films, "affected-films"), role), "id", "full")
+        staying = restrict(known, names, spread_by=["id"]).join(latest.select("id"), "id", "left_anti")
+        their_films = materialize(staying.unionByName(arriving), "affected-films")
+        affected = affected.join(track_record(their_films, role), "id", "full")
     affected = materialize(affected, "affected-records")
 
-    stored = restrict(history, affected.select("id")).select("id", F.struct("*").alias("old"))
+    stored = history.lookup(affected).select("id", F.struct("*").alias("old"))
     return _compare(affected.join(stored, "id", "left"))
 
 

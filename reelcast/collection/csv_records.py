@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast import schemas
+from reelcast.sources.csv_files import ANY_FIELD
 
 OK = "ok"
 REQUIRED = ("id", "budget", "revenue")
 
-_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WHOLE_NUMBER = r"[+-]?+\d++(?:\.0*+)?+"
 _REAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
@@ -29,8 +29,8 @@ def type_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("csv_text")
     well_written = text.rlike(rf"\A{','.join(map(_pattern_of, schemas.FILM))}\z")
-    well_shaped = text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(schemas.FILM) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    well_shaped = text.rlike(rf"\A{ANY_FIELD}(?:,{ANY_FIELD}){{{len(schemas.FILM) - 1}}}\z")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
 
     values = (f"{_value_sql(f'_fields[{place}]', field)} AS {field.name}" for place, field in enumerate(schemas.FILM))
     in_range = (
@@ -52,7 +52,7 @@ def type_records(records: DataFrame) -> DataFrame:
 def _pattern_of(field: T.StructField) -> str:
     """How the field may be written."""
     if field.dataType == schemas.TEXT:
-        return _ANY_FIELD
+        return ANY_FIELD
     number = _REAL_NUMBER if field.dataType == schemas.DOUBLE else _WHOLE_NUMBER
     choices = [number, f'"{number}"'] if field.name in REQUIRED else [number, f'"{number}"', '""', ""]
     return f"(?:{'|'.join(choices)})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -46,8 +50,7 @@ def measured_join(
     If it is small it is broadcast and ``facts`` stays where it is. Otherwise both are shuffled,
     salted by ``spread_by`` if a key can repeat in ``facts``.
     """
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    if _size_in_bytes(dimension) <= max_bytes:
         return facts.join(F.broadcast(dimension), list(on), how)
     if spread_by:
         return lookup(facts, dimension, on, spread_by=spread_by, how=how)
@@ -59,3 +62,9 @@ def restrict(
 ) -> DataFrame:
     """The rows that match one of the distinct ``keys`` on all their columns, as a :func:`measured_join`."""
     return measured_join(rows, keys, keys.columns, spread_by=spread_by, how="left_semi", max_bytes=max_bytes)
+
+
+def restriction(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`restrict` for several tables in which no key is frequent. The keys are measured only once."""
+    wanted = F.broadcast(keys) if _size_in_bytes(keys) <= BROADCAST_BYTES else keys
+    return lambda rows: rows.join(wanted, keys.columns, "left_semi")

@@ -12,6 +12,7 @@ from reelcast.catalogue import summary
 from reelcast.collection import csv_records, extraction, progress
 from reelcast.collection.candidates import POPULARITY_PAGES, choose_candidates
 from reelcast.films import has_amounts
+from reelcast.operators.joins import restrict
 from reelcast.sources.csv_files import publish_csv
 from reelcast.sources.tables import publish
 from reelcast.sources.workspace import materialize
@@ -26,8 +27,8 @@ def collect(
 
     Publishes ``films`` and ``films_csv``, logs a summary and returns the films.
     """
-    wanted = choose_candidates(listings, popularity_pages).select(F.col("id").alias("film_id"))
-    films = extraction.flatten_documents(fetches.join(F.broadcast(wanted), "film_id", "left_semi"))
+    wanted = materialize(choose_candidates(listings, popularity_pages).select(F.col("id").alias("film_id")), "wanted")
+    films = extraction.flatten_documents(restrict(fetches, wanted, spread_by=["fetch_id"]))
     films = publish(films.where(has_amounts()), f"{output}/films")
     publish_csv(films, f"{output}/films_csv")
     _log_summary(films)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ class StageNotReady(RuntimeError):
 class ForecastRun:
     """A run that keeps each stage's output under ``folder``, where the next stage reads it.
 
-    A stage that ends leaves a receipt, which names the receipt of the stage before it. It counts as
-    finished while that one is still current, so running a stage again outdates all later ones.
+    A stage that ends leaves a receipt, which describes its inputs and settings and names the receipt of
+    the stage before it. It counts as finished while all of these are unchanged, so new input reruns the
+    stage that reads it, and running a stage again outdates all later ones.
     """
 
     spark: SparkSession
@@ -55,15 +57,16 @@ class ForecastRun:
             raise StageNotReady(f"Stage '{stage}' needs stage '{before}' to be finished.")
         work = {"flatten": self._flatten, "engineer": self._engineer, "train": self._train, "score": self._score}
         log.info("Running stage '%s'.", stage)
-        with new_version(self.spark, self._receipts(stage), after=self._receipt(before).number if before else None):
+        after = self._receipt(before).number if before else None
+        with new_version(self.spark, self._receipts(stage), after=after, given=self._given.get(stage)):
             work[stage]()
 
     def is_finished(self, stage: str) -> bool:
-        """Whether the stage has ended, on the current output of all earlier stages."""
+        """Whether the stage has ended, on the current inputs and the current output of all earlier stages."""
         receipt, before = self._receipt(stage), _stage_before(stage)
-        if receipt is None or before is None:
-            return receipt is not None
-        return self.is_finished(before) and receipt.notes["after"] == self._receipt(before).number
+        if receipt is None or receipt.notes["given"] != self._given.get(stage):
+            return False
+        return before is None or (self.is_finished(before) and receipt.notes["after"] == self._receipt(before).number)
 
     def report(self) -> DataFrame:
         """The stored forecasts, beside the sizes of the catalogue and of its training and test sets."""
@@ -80,6 +83,11 @@ class ForecastRun:
             "percentile",
         )
 
+    @cached_property
+    def _given(self) -> dict[str, str]:
+        """What each stage takes from outside the run."""
+        return {"flatten": _digest(self.fetches), "train": repr(self.settings), "score": _digest(self.scenarios)}
+
     def _flatten(self) -> None:
         collect.flatten(self.fetches, f"{self.folder}/raw")
 
@@ -105,6 +113,12 @@ class ForecastRun:
         return current_version(self.spark, self._receipts(stage))
 
 
+def _digest(rows: DataFrame) -> str:
+    """A text that changes with any of the rows, but not with their order. It takes one scan and no shuffle."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 def _stage_before(stage: str) -> str | None:
     place = STAGES.index(stage)
     return STAGES[place - 1] if place else None

@@ -18,7 +18,7 @@ from reelcast.catalogue.updates import (
 from reelcast.sources.keyed_table import KeyedTable, newer_rows
 from reelcast.sources.outputs import current_films
 from reelcast.sources.tables import publish
-from reelcast.sources.workspace import materialize
+from reelcast.sources.versions import current_version, new_version
 
 
 def upsert(films: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
@@ -39,6 +39,9 @@ def refresh_history(films: DataFrame, updates: DataFrame, output: str) -> DataFr
 
     Publishes and returns the ``changes`` to track records. Updates may come in any order and more
     than once; the table always equals a full rebuild from the newest ones.
+
+    The changes are stored as a batch before any is applied. A run that finds an unfinished batch
+    completes it first, and returns its report unless ``updates`` bring anything further.
     """
     spark, updates = films.sparkSession, schemas.conform(updates, schemas.FILM_UPDATE, "film updates")
     history = KeyedTable(spark, f"{output}/history", ["id"])
@@ -46,10 +49,25 @@ def refresh_history(films: DataFrame, updates: DataFrame, output: str) -> DataFr
         history.replace(history_table(films))
     applied = KeyedTable(spark, f"{output}/applied_updates", ["id"]).created(updates.select("id", *UPDATE_ORDER).schema)
 
+    batches = f"{output}/batches"
+
+    def finish_batch() -> DataFrame | None:
+        batch = current_version(spark, batches)
+        if batch is None or applied.has_batch(batch.number):
+            return None
+        changes = spark.read.parquet(f"{batch.folder}/changes")
+        report = publish(change_report(changes), f"{output}/changes")
+        if not history.has_batch(batch.number):
+            history.merge(changes.drop("change"), delete_if=is_removed(), batch_id=batch.number)
+        applied.merge(spark.read.parquet(f"{batch.folder}/updates"), batch_id=batch.number)
+        return report
+
+    resumed = finish_batch()
     latest = latest_updates(updates.select(*HISTORY_INPUTS, "budget", *UPDATE_ORDER))
-    latest = materialize(newer_rows(latest, applied.read(), ["id"], UPDATE_ORDER), "latest-updates")
-    changes = materialize(history_changes(history.read(), latest), "history-changes")
-    report = publish(change_report(changes), f"{output}/changes")
-    history.merge(changes.drop("change"), delete_if=is_removed())
-    applied.merge(latest)
-    return report
+    latest = newer_rows(latest, applied.lookup(latest), ["id"], UPDATE_ORDER)
+    if resumed is not None and latest.isEmpty():
+        return resumed
+    with new_version(spark, batches) as folder:
+        latest.write.parquet(f"{folder}/updates")
+        history_changes(history, spark.read.parquet(f"{folder}/updates")).write.parquet(f"{folder}/changes")
+    return finish_batch()

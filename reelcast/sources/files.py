@@ -32,6 +32,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, which must be unused."""
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = resolve(spark, path)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcast.operators.joins import restrict
+from reelcast.operators.joins import restriction
 from reelcast.operators.ranking import latest_per_key
 from reelcast.schemas import conform
+from reelcast.session import shuffle_partitions
 from reelcast.sources import files
 from reelcast.sources.tables import small_table
 from reelcast.sources.versions import Version, current_version, new_version, version_folder
@@ -22,6 +25,9 @@ _DELETED = "_deleted"
 # The size of the changes, relative to the snapshot, from which a new snapshot pays off.
 _REWRITE_SHARE = 0.25
 
+# A lookup of at most this many keys names them in a filter, by which the scan skips buckets and row groups.
+_LISTED_KEYS = 256
+
 
 class KeyedTable:
     """One row per key, stored as a full Parquet snapshot and the change sets written after it.
@@ -29,6 +35,8 @@ class KeyedTable:
     Each write is one version (see :mod:`reelcast.sources.versions`), so it applies wholly or not
     at all. Reading lays the changes over the snapshot. Once there are ``max_change_sets`` of them,
     they are combined into one, and only if they have grown large is the snapshot rewritten.
+
+    The snapshot is bucketed and sorted by key, so neither reading nor a lookup ever shuffles it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16) -> None:
@@ -54,16 +62,16 @@ class KeyedTable:
         return stored is not None and stored >= batch_id
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the result."""
-        version = self._current()
-        snapshot, *change_sets = self._layers(version)
-        rows = self.spark.read.schema(version.schema).parquet(snapshot)
-        if not change_sets:
-            return rows
-        changes = self._changes(version)
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        changed = self._newest(changes).where(~F.col(_DELETED)).drop(_DELETED)
-        return untouched.unionByName(changed).select(*rows.columns)
+        """The rows as they are now. The next write does not affect the result."""
+        return self._overlay(lambda layer: layer)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct ``keys``, which should be cheap to read several times."""
+        keys, leading = keys.select(*self.key), self.key[0]
+        matching = restriction(keys)
+        listed = [row[0] for row in keys.select(leading).take(_LISTED_KEYS + 1)]
+        is_listed = F.col(leading).isin(listed) if len(listed) <= _LISTED_KEYS else F.lit(True)
+        return self._overlay(lambda layer: matching(layer.where(is_listed)))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -73,7 +81,7 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key. Those that meet ``delete_if`` remove their key."""
         version = self._current()
         rows = conform(rows, version.schema, f"changes to {self.path}")
-        below = [*version.notes["lies_on"], version.number]
+        below = version.layers
         self._write(rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if), below, batch_id)
         if len(below) >= self.max_change_sets:
             self._compact()
@@ -84,8 +92,7 @@ class KeyedTable:
         The outcome is the same whatever order rows arrive in, and however often.
         """
         with cached(latest_per_key(rows, self.key, version)) as latest:
-            stored = restrict(self.read(), latest.select(*self.key))
-            self.merge(newer_rows(latest, stored, self.key, version))
+            self.merge(newer_rows(latest, self.lookup(latest), self.key, version))
 
     def _compact(self) -> None:
         version = self._current()
@@ -103,7 +110,7 @@ class KeyedTable:
 
     def _layers(self, version: Version) -> list[str]:
         """The folders of the snapshot and of the change sets, oldest first."""
-        return [version_folder(self.path, number) for number in (*version.notes["lies_on"], version.number)]
+        return [version_folder(self.path, number) for number in version.layers]
 
     def _changes(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(version.schema.add(_DELETED, T.BooleanType()))
@@ -114,10 +121,51 @@ class KeyedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.key, ["_layer"]).select(*changes.columns).drop("_layer")
 
+    def _overlay(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the changes over the snapshot, after narrowing both."""
+        version = self._current()
+        rows = narrowed(self._snapshot(version))
+        if version.notes["lies_on"]:
+            changes = narrowed(self._changes(version))
+            touched = changes.select(*self.key).repartition(version.notes["buckets"], *self.key)
+            untouched = rows.join(touched, self.key, "left_anti")
+            rows = untouched.unionByName(self._newest(changes).where(~F.col(_DELETED)).drop(_DELETED))
+        return rows.select(*version.schema.names)
+
+    def _snapshot(self, version: Version) -> DataFrame:
+        key = ", ".join(f"`{name}`" for name in self.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.notes['buckets']} BUCKETS"
+        folder = self._absolute(self._layers(version)[0]).replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_entry(self.spark) as name:
+            columns = version.schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{folder}'")
+            return self.spark.table(name)
+
     def _write(self, rows: DataFrame, lies_on: list[int], batch_id: int | None) -> None:
+        buckets = self._current().notes["buckets"] if lies_on else shuffle_partitions(self.spark)
         notes = {"schema": rows.drop(_DELETED).schema.jsonValue(), "lies_on": lies_on, "batch_id": batch_id}
-        with new_version(self.spark, self.path, format="keyed", key=self.key, **notes) as folder:
-            rows.write.parquet(folder)
+        with new_version(self.spark, self.path, format="keyed", key=self.key, buckets=buckets, **notes) as folder:
+            if lies_on:
+                rows.write.parquet(folder)
+            else:
+                writer = rows.repartition(buckets, *self.key).write.bucketBy(buckets, *self.key).sortBy(*self.key)
+                with _catalog_entry(self.spark) as name:
+                    writer.saveAsTable(name, format="parquet", path=self._absolute(folder))
+
+    def _absolute(self, folder: str) -> str:
+        """The catalog would take a relative path to lie in the warehouse."""
+        system, location = files.resolve(self.spark, folder)
+        return system.makeQualified(location).toString()
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as Spark knows buckets only through the catalog. The files outlive it."""
+    name = f"reelcast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast import schemas
 from reelcast.films import has_amounts
-from reelcast.sources.csv_files import read_csv
+from reelcast.sources import files
+from reelcast.sources.csv_files import read_csv, read_foreign_csv
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.tables import read_table
 from reelcast.sources.versions import current_version
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a published Parquet or CSV table, of one that takes upserts, or of plain Parquet files."""
+    """The current rows of a published table, of one that takes upserts, or of plain Parquet or ``.csv`` files."""
     version = current_version(spark, path)
     form = version.notes.get("format") if version else None
     if form == "csv":
-        return read_csv(spark, version.folder, version.schema)
+        return read_csv(spark, path, version.schema)
     if form == "keyed":
         return KeyedTable(spark, path, version.notes["key"]).read()
+    if version is None and (path.endswith(".csv") or files.matching_names(spark, f"{path}/*.csv")):
+        return read_foreign_csv(spark, path)
     return read_table(spark, path)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcast import schemas
+from reelcast.session import shuffle_partitions
 from reelcast.sources import files
-from reelcast.sources.versions import current_folder, new_version
+from reelcast.sources.versions import current_files, new_version
 
 INPUT_SCHEMAS = {
     "film_listings": schemas.LISTING,
@@ -23,6 +24,8 @@ INPUT_SCHEMAS = {
     "model_columns": schemas.MODEL_COLUMN,
 }
 
+_BATCH_BYTES_PER_TASK = 64 * 2**20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -37,10 +40,13 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that arrive in a folder, or a single file.
+
+    Without ``files_per_batch``, a batch takes as many bytes as the session's shuffles are sized for.
+    """
+    by_size = {"maxBytesPerTrigger": _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_size
+    reader = spark.readStream.schema(schema).options(**limit)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -49,16 +55,16 @@ def read_stream(
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A published table or plain Parquet files, checked against ``schema`` if one is given."""
-    table = spark.read.parquet(current_folder(spark, path))
+    table = spark.read.parquet(*current_files(spark, path))
     return table if schema is None else schemas.conform(table, schema, path)
 
 
 def publish(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` as the current version of ``path`` and return the stored rows."""
     spark = table.sparkSession
-    with new_version(spark, path) as folder:
+    with new_version(spark, path, exposed=True) as folder:
         table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return spark.read.schema(table.schema).parquet(*current_files(spark, path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str) -> DataFrame:

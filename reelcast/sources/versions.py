@@ -1,12 +1,18 @@
 """Outputs that replace an earlier run only once they are complete.
 
-Every write goes to a new numbered folder, ``<path>/v00000001`` and so on, and ends by adding a
-marker file. Readers take the newest folder with a marker, so a stopped job leaves the earlier
-result in force. Nothing is overwritten or removed. A path has one writer at a time.
+Every write goes to a new numbered folder, ``<path>/_versions/v00000001`` and so on, and ends by adding
+a marker file. Readers take the newest folder with a marker, so a stopped job leaves the earlier result
+in force. A path has one writer at a time.
+
+A plain table's current files are then moved up into ``<path>`` itself. Other tools skip folders that
+start with an underscore, so they see exactly the latest result there.
+
+An application removes the outdated versions that it has written itself. It never removes another's.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -18,6 +24,10 @@ from reelcast.sources import files
 
 _MARKER = "_COMPLETE.json"
 _DIGITS = 8
+_VERSION_NAME = f"v{'[0-9]' * _DIGITS}"
+
+# Per application and path, the numbers of the versions written here that still exist.
+_written: defaultdict[tuple[str, str], set[int]] = defaultdict(set)
 
 
 class Version(NamedTuple):
@@ -32,22 +42,53 @@ class Version(NamedTuple):
         """The schema in the notes, for the formats that keep one there."""
         return T.StructType.fromJson(self.notes["schema"])
 
+    @property
+    def layers(self) -> list[int]:
+        """The numbers of the earlier versions that this one ``lies_on``, and its own."""
+        return [*self.notes.get("lies_on", ()), self.number]
+
 
 def _numbers(spark: SparkSession, path: str) -> list[int]:
-    return [int(name[1:]) for name in files.matching_names(spark, f"{path}/v{'[0-9]' * _DIGITS}")]
+    return [int(name[1:]) for name in files.matching_names(spark, f"{path}/_versions/{_VERSION_NAME}")]
+
+
+def _name(number: int) -> str:
+    return f"v{number:0{_DIGITS}d}"
 
 
 def version_folder(path: str, number: int) -> str:
     """The folder of the version with that number."""
-    return f"{path}/v{number:0{_DIGITS}d}"
+    return f"{path}/_versions/{_name(number)}"
 
 
 @contextmanager
 def new_version(spark: SparkSession, path: str, **notes: Any) -> Iterator[str]:
-    """Yield a folder to fill, which becomes the current version if the block ends without an error."""
-    folder = version_folder(path, max(_numbers(spark, path), default=0) + 1)
-    yield folder
-    files.write_json(spark, f"{folder}/{_MARKER}", notes)
+    """Yield a folder to fill, which becomes the current version if the block ends without an error.
+
+    With the note ``exposed``, its data files move up into ``path``.
+    """
+    previous, number = current_version(spark, path), max(_numbers(spark, path), default=0) + 1
+    version = Version(number, version_folder(path, number), notes)
+    yield version.folder
+    files.write_json(spark, f"{version.folder}/{_MARKER}", notes)
+    _expose(spark, path, version)
+
+    # The previous version stays as well, for whoever is still reading it.
+    own = _written[spark.sparkContext.applicationId, path]
+    own.add(number)
+    for outdated in own.difference(version.layers, previous.layers if previous else ()):
+        system, location = files.resolve(spark, version_folder(path, outdated))
+        system.delete(location, True)
+        own.remove(outdated)
+
+
+def _expose(spark: SparkSession, path: str, version: Version) -> None:
+    """Put the files of earlier versions back into their folders, and bring up those of this one."""
+    for name in files.matching_names(spark, f"{path}/{_VERSION_NAME}-part-*"):
+        files.move(spark, f"{path}/{name}", f"{path}/_versions/{name.replace('-', '/', 1)}")
+    if version.notes.get("exposed"):
+        for name in files.matching_names(spark, f"{version.folder}/part-*"):
+            files.move(spark, f"{version.folder}/{name}", f"{path}/{_name(version.number)}-{name}")
 
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
@@ -59,13 +100,18 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return None
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """Where to read ``path``: its current version, or the path itself if it holds plain files."""
+def current_files(spark: SparkSession, path: str) -> list[str]:
+    """Where to read the plain table ``path``: its current version, or the path itself if it has no versions.
+
+    A job that stopped while moving a version's files has left them in two places.
+    """
     version = current_version(spark, path)
     if version:
-        return version.folder
+        patterns = f"{path}/{_name(version.number)}-part-*", f"{version.folder}/part-*"
+        found = [pattern for pattern in patterns if files.matching_names(spark, pattern)]
+        return found or [version.folder]
     if _numbers(spark, path):
         raise FileNotFoundError(f"{path} holds only unfinished output.")
     if not files.matching_names(spark, path):
         raise FileNotFoundError(f"There is nothing at {path}.")
-    return path
+    return [path]

@@ -20,7 +20,6 @@ from reelcast.catalogue.updates import UPDATE_ORDER, as_first_versions, latest_u
 from reelcast.features.competition import month_start
 from reelcast.films import is_blockbuster, usable_films
 from reelcast.functions.columns import flag, mean_of, or_default
-from reelcast.operators.joins import restrict
 from reelcast.sources.keyed_table import KeyedTable, newer_rows
 from reelcast.sources.workspace import cached
 from reelcast.streaming.runner import start
@@ -48,35 +47,34 @@ class FilmTotals:
     def maintain(
         self, films: DataFrame, updates: DataFrame, output: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Start from the totals of ``films``, which must stay as they are, and follow the stream of ``updates``."""
+        """Start from the totals of ``films`` and follow the stream of ``updates``."""
         spark = films.sparkSession
         films = as_first_versions(films.select("id", *self.film_columns))
         totals = self.table(spark, output)
         if not totals.exists():
             totals.replace(self._summed(self.shares(films)))
-        applied = KeyedTable(spark, f"{output}/applied_updates", ["id"]).created(films.schema)
-        return start(updates.select(*films.columns), partial(self._apply, films, applied, totals), output, interval)
+        counted = KeyedTable(spark, f"{output}/counted_films", ["id"])
+        if not counted.exists():
+            counted.replace(films)
+        return start(updates.select(*films.columns), partial(self._apply, counted, totals), output, interval)
 
-    def _apply(
-        self, films: DataFrame, applied: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int
-    ) -> None:
-        versions = restrict(films.unionByName(applied.read()), batch.select("id").distinct())
+    def _apply(self, counted: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
         with (
-            cached(latest_updates(versions)) as current,
-            cached(newer_rows(latest_updates(batch), current, ["id"], UPDATE_ORDER)) as arriving,
+            cached(latest_updates(batch)) as latest,
+            cached(counted.lookup(latest)) as current,
+            cached(newer_rows(latest, current, ["id"], UPDATE_ORDER)) as arriving,
         ):
             # The totals go first and note the batch. If the job stops between the two writes, the
-            # replay skips them, and still finds the same updates to record as applied.
+            # replay skips them, and still finds the same updates to record as counted.
             if not totals.has_batch(batch_id):
                 leaving = current.join(arriving, "id", "left_semi")
                 self._shift(totals, self.shares(leaving), self.shares(arriving), batch_id)
-            applied.merge(arriving)
+            counted.merge(arriving)
 
     def _shift(self, totals: KeyedTable, leaving: DataFrame, arriving: DataFrame, batch_id: int) -> None:
         taken_out = leaving.withColumns({name: -F.col(name) for name in leaving.columns if name not in self.key})
         with cached(self._summed(arriving.unionByName(taken_out))) as differences:
-            touched = restrict(totals.read(), differences.select(*self.key))
-            shifted = self._summed(touched.unionByName(differences))
+            shifted = self._summed(totals.lookup(differences).unionByName(differences))
             totals.merge(shifted, delete_if=F.col(self.size) == 0, batch_id=batch_id)
 
     def _summed(self, shares: DataFrame) -> DataFrame:

@@ -3,17 +3,22 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 
 from reelcast import schemas
 from reelcast.collection.csv_records import type_records
+from reelcast.features.tables import feature_columns
 from reelcast.plans import collect
 from reelcast.sources.csv_files import publish_csv, read_csv, read_csv_records
+from reelcast.sources.outputs import read_output
 from reelcast.sources.tables import read_table
 from tests.builders import film, frame
 from tests.comparing import by_key
 
+HEADER = ",".join(schemas.FILM.names)
+
 _random = random.Random(11)
 _PIECES = [*'",\\\n\r\t a# 🎬', '""', "\r\n", '\\"', '","']
 AWKWARD_TEXTS = ["NA", "Null", *("".join(_random.choices(_PIECES, k=_random.randint(1, 6))) for _ in range(600))]
@@ -57,7 +62,7 @@ def test_record_verdicts(spark):
         record(popularity="1e999"): "bad_value",
         record(runtime="-97.00", budget="9223372036854775807.0", popularity="1.5E2", title='5" tall'): "ok",
     }
-    rows = typed(spark, [*verdicts, ",".join(schemas.FILM.names)])
+    rows = typed(spark, [*verdicts, HEADER])
     assert {text: rows[number].status for number, text in enumerate(verdicts)} == verdicts
     assert len(rows) == len(verdicts)
     *rejected, accepted = (rows[number] for number in range(len(verdicts)))
@@ -71,15 +76,49 @@ def test_any_text_survives_typing(spark):
     assert [(rows[n].title, rows[n].genres) for n in range(len(texts))] == [(text, None) for text in texts]
 
 
-def test_ingest_from_a_folder_of_files(spark, tmp_path):
-    long_title = "two\nlines, " * 2_000
-    good, short, wrong = record(title=quoted(long_title)), "7,too short", record(runtime="long")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_ingest_from_a_folder_of_files_loses_nothing(spark, tmp_path, line_end):
+    titles = ["two\nlines, " * 2_000, f"\n{record()}\n", *AWKWARD_TEXTS]
+    good = [record(title=quoted(title)) for title in titles]
+    bad = {"7,too short": "bad_shape", "": "bad_shape", record(runtime="long"): "bad_value", '8,"a\nb"': "bad_shape"}
+    unclosed = record(title='"open')
+    lines = [HEADER, *bad, unclosed, *good, unclosed, record(), record(), ""]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text("\n".join([",".join(schemas.FILM.names), good, short, "", wrong, ""]))
-    collect.ingest_csv(read_csv_records(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
-    assert [row.title for row in read_table(spark, f"{tmp_path}/out/films", schemas.FILM).collect()] == [long_title]
-    quarantine = read_table(spark, f"{tmp_path}/out/quarantine").drop("record_id")
-    assert set(quarantine.collect()) == {("a.csv", short, "bad_shape"), ("a.csv", wrong, "bad_value")}
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "in" / name).write_bytes(line_end.join(lines).encode())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        verdicts = collect.ingest_csv(read_csv_records(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(by_key(verdicts, "record_id")) == 2 * (len(lines) - 2)
+    films = read_table(spark, f"{tmp_path}/out/films", schemas.FILM)
+    assert Counter(row.title for row in films.collect()) == Counter(2 * [*titles, None, None])
+    quarantine = read_table(spark, f"{tmp_path}/out/quarantine").where("file_name = 'a.csv'")
+    rejected = [*bad.items(), (unclosed, "bad_shape"), (unclosed, "bad_shape")]
+    assert sorted(quarantine.select("csv_text", "status").collect()) == sorted(rejected)
+
+
+def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER.replace('budget,revenue', 'revenue,budget')}\n{record()}\n")
+    with pytest.raises(Exception, match="a.csv, line 1: the header should be"):
+        read_csv_records(spark, str(tmp_path)).collect()
+
+
+def test_a_plain_reader_sees_only_the_latest_export(spark, tmp_path):
+    for ids in ([1, 2, 3], [4, 5]):
+        publish_csv(frame(spark, list(map(film, ids)), schemas.FILM), str(tmp_path))
+    for recursive in (False, True):
+        rows = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive).collect()
+        assert sorted(row.id for row in rows) == ["4", "5"]
+
+
+def test_a_model_table_may_be_a_plain_csv_file(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id,budget,log_revenue\n1,5,2.5\n")
+    for path in (tmp_path, tmp_path / "table.csv"):
+        table = read_output(spark, str(path))
+        assert feature_columns(table) == ("budget",) and table.collect() == [(1, 5, 2.5)]
 
 
 def test_any_text_survives_export(spark, tmp_path):

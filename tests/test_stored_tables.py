@@ -1,6 +1,8 @@
 """Versioned outputs, keyed tables and the jobs that merge film updates into them."""
 
 import random
+import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from reelcast import schemas
 from reelcast.catalogue.updates import history_table
 from reelcast.plans import maintain
+from reelcast.sources import files
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.outputs import read_films, read_output
 from reelcast.sources.tables import publish, read_table, small_table
@@ -31,8 +34,30 @@ def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 5
 
 
+def test_a_stop_while_files_are_moved_up_loses_no_row(spark, tmp_path, monkeypatch):
+    def move_one_and_stop(*arguments, move=files.move):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_one_and_stop)
+        publish(spark.range(40), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 40
+    publish(spark.range(5), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+def test_only_the_outdated_versions_of_this_application_are_removed(spark, tmp_path):
+    publish(spark.range(1), f"{tmp_path}/elsewhere")
+    table = shutil.copytree(tmp_path / "elsewhere", tmp_path / "table")
+    for size in range(2, 6):
+        publish(spark.range(size), str(table))
+    assert sorted(int(folder.name[1:]) for folder in (table / "_versions").iterdir()) == [1, 4, 5]
+    assert spark.read.parquet(str(table)).count() == 5
+
+
 def test_unfinished_output_is_never_read(spark, tmp_path):
-    spark.range(3).write.parquet(f"{tmp_path}/v00000001")
+    spark.range(3).write.parquet(f"{tmp_path}/_versions/v00000001")
     with pytest.raises(FileNotFoundError, match="unfinished"):
         read_table(spark, str(tmp_path))
 
@@ -68,6 +93,33 @@ def test_keyed_table_follows_a_dict_across_compactions(spark, tmp_path, size):
     assert keeps_first_snapshot == (size > 0)
 
 
+def test_the_snapshot_is_never_shuffled_and_lookups_skip_buckets(spark, tmp_path, capsys, no_automatic_broadcast):
+    table = KeyedTable(spark, f"{tmp_path}/it's a table", ["id"])
+    table.replace(spark.range(5000).withColumn("value", F.lit(0)))
+    table.merge(spark.range(0, 6000, 2).withColumn("value", F.lit(1)))
+    few, many = (table.lookup(spark.range(size)) for size in (3, 1000))
+    assert sorted(few.collect()) == [(0, 1), (1, 0), (2, 1)] and many.count() == 1000
+
+    for rows in (table.read(), many, few):
+        rows.explain()
+        plan = capsys.readouterr().out
+        above_snapshot, found, _ = plan.partition("FileScan parquet spark_catalog")
+        assert found and "Exchange" not in above_snapshot
+    assert re.search(r"spark_catalog.*PushedFilters: \[In\(id, \[0,1,2\]\).*SelectedBucketsCount: [123] out of 8", plan)
+
+
+@pytest.mark.parametrize("merges_before_stop", [0, 1])
+def test_a_restarted_refresh_keeps_its_report(spark, tmp_path, monkeypatch, merges_before_stop):
+    films = frame(spark, [film(number, director_name="Ada") for number in (1, 2)], schemas.FILM)
+    updates = frame(spark, [update(7, 1, director_name="Ada", revenue=9)], schemas.FILM_UPDATE)
+    allowed = [KeyedTable.merge] * merges_before_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(KeyedTable, "merge", lambda *arguments, **options: allowed.pop()(*arguments, **options))
+        maintain.refresh_history(films, updates, str(tmp_path))
+    for report in (maintain.refresh_history(films, updates, str(tmp_path)), read_table(spark, f"{tmp_path}/changes")):
+        assert report.select("id", "change", "director_historical_avg_revenue").collect() == [(2, "changed", 9)]
+
+
 def test_upserts_in_any_order_and_repeated(spark, tmp_path):
     films = frame(spark, [film(1), film(2), film(3), film(4, revenue=0)], schemas.FILM)
     newer = [update(11, 1, hour=2, title=None), update(12, 2, hour=2, budget=0), update(14, 5, title="Tie won")]

@@ -76,7 +76,7 @@ def test_each_forecast_is_written_once(spark, data_dir, deliver, tmp_path):
     save_model(spark, "Identity", LinearModel(Scaler(("log_budget",), (0.0,), (1.0,)), (1.0,), 0.0), output)
     deliver("scenarios", lambda stream: forecasts.score_arrivals(stream, people, output, output), die_after_write=4)
 
-    written = spark.read.schema(forecasts.FORECAST).parquet(f"{output}/forecasts/*")
+    written = spark.read.schema(forecasts.FORECAST).parquet(f"{output}/forecasts/_versions/*")
     sql = "SELECT DISTINCT scenario_id, submitted_at, ln(1 + budget) AS predicted_log_revenue FROM scenarios"
     assert_same_rows(written.drop("predicted_revenue", "roi_band"), run_sql(f"{sql} WHERE budget > 0", data_dir))
     assert_same_rows(written, forecasts.forecast_table(spark, output).read())
