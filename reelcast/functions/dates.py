@@ -6,8 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+_USUAL_TIME = rf"\A{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?Z\z"
+_ANY_TIME = (
+    r"\A(?!0000)(\d{4})-?(\d{2})-?(\d{2})"
+    r"T(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?\z"
+)
+# What stands in for each group of that pattern if it is left out.
+_OMITTED_PARTS = "", "", "", "", "00", "00", "0", "Z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -17,10 +23,16 @@ def strict_date(text: Column) -> Column:
 
 
 def iso_time(text: Column) -> Column:
-    """The instant if the text is a real ISO 8601 time, else null. A time without a zone is UTC."""
-    zoned = F.when(text.rlike(rf"\A{_DATE}T{_TIME}{_ZONE}\z"), text)
-    zoned = zoned.when(text.rlike(rf"\A{_DATE}T{_TIME}\z"), F.concat(text, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    """The instant if the text is a real ISO 8601 calendar date and time, else null.
+
+    Separators, seconds and minutes may be left out, and a comma may start the fraction. Without a zone it is UTC.
+    """
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit("")), F.lit(omitted))
+        for group, omitted in enumerate(_OMITTED_PARTS, start=1)
+    )
+    rewritten = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+    return F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ANY_TIME), rewritten).try_cast("timestamp")
 
 
 def utc_day(instant: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A member name that no body can know, so that none can forge the envelope around it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def with_document(fetches: DataFrame, members: Iterable[str] = ()) -> DataFrame:
     """Replace ``body`` by ``document``, a struct of the named members; others are skipped unparsed.
@@ -29,24 +33,29 @@ def with_document(fetches: DataFrame, members: Iterable[str] = ()) -> DataFrame:
     object with an id. A member of an unexpected type reads as null.
     """
     parsed = F.col("_parsed")
-    document = F.get(parsed["values"], 0)
+    document, closing = (F.get(parsed[_SEAL], place) for place in (0, 1))
     # Spark reports a wrong type and broken syntax alike. Reading only the id tells them apart.
     well_formed = parsed["unreadable"].isNull() | _parse_body(())["unreadable"].isNull()
-    usable = parsed["closed"] & (F.size(parsed["values"]) == 1) & document["id"].isNotNull()
+    usable = closing[_SEAL] & document["id"].isNotNull()
+    found = F.when(usable, F.when(well_formed, F.slice(parsed[_SEAL], 1, 1)))
     return (
         fetches.withColumn("_parsed", F.when(F.col("http_status") == HTTP_OK, _parse_body(members)))
         # A generator keeps later filters from being pushed below it, where they would parse again.
-        .withColumn("document", F.explode_outer(F.when(usable, F.when(well_formed, parsed["values"]))))
+        .withColumn("document", F.explode_outer(found))
         .drop("_parsed", "body")
     )
 
 
 def _parse_body(members: Iterable[str]) -> Column:
-    """Parse the body inside an envelope, as ``from_json`` alone ignores whatever follows a value."""
+    """Parse the body inside an envelope, as ``from_json`` alone ignores whatever follows a value.
+
+    The body is exactly one value if a closing marker comes second in the envelope's list.
+    """
     wanted = {"id", *members}
-    document = T.StructType([field for field in schemas.DOCUMENT if field.name in wanted])
-    envelope = schemas.record(values=T.ArrayType(document), closed=schemas.BOOLEAN, unreadable=schemas.TEXT)
-    return F.from_json(F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')), envelope, _STRICT_JSON)
+    document = T.StructType([field for field in schemas.DOCUMENT if field.name in wanted]).add(_SEAL, schemas.BOOLEAN)
+    envelope = schemas.record(**{_SEAL: T.ArrayType(document)}, unreadable=schemas.TEXT)
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(text, envelope, _STRICT_JSON)
 
 
 def good_documents(fetches: DataFrame, members: Iterable[str]) -> DataFrame:

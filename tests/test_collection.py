@@ -32,6 +32,9 @@ BROKEN_BODIES = [
     '{"id": 1, "title": "Wrong"}}',
     '{"id": 1, "title": "Wrong"}, {"id": 1}',
     '[{"id": 1, "title": "Wrong"}]',
+    '{"id": 1, "title": "Wrong"}],"x":[1',
+    '{"id": 1, "title": "Wrong"}, {}],"x":[1',
+    '{"id": 1, "title": "Wrong"}]}',
     "{'id': 1, 'title': 'Wrong'}",
     '{"id": 1, "title": "Wrong", "popularity": NaN}',
 ]
@@ -79,6 +82,10 @@ DOCUMENTS = [
     (releases(("GB", [(3, "15")]), ("US", []), ("US", [(3, "R")])), {"certification": "", "num_release_countries": 3}),
     (videos("2019-01-11", ("Trailer", "2019-01-01T23:30:00Z")), {"days_trailer_before_release": 10}),
     (videos("2019-01-11", ("Teaser", "2019-01-12T23:30:00.5-02:00")), {"days_trailer_before_release": -2}),
+    *(
+        (videos("2019-01-11", ("Trailer", time)), {"days_trailer_before_release": 10})
+        for time in ("2019-01-01T10:00Z", "2019-01-01T10:00:00,5Z", "20190101T100000Z", "20190102T01+0200")
+    ),
     (videos("2019-1-11", ("Trailer", "2019-01-01T23:30:00Z")), {"days_trailer_before_release": None}),
     (
         videos("2019-01-11", ("Trailer", "2018"), ("Teaser", "2018-02-31T10:00:00Z"), ("Clip", "2018-01-01T00:00:00Z")),

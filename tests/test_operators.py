@@ -124,10 +124,10 @@ def test_restrict_below_and_beyond_the_broadcast_size(spark, rows, options):
 
 def test_top_n_in_ranges(spark):
     draw = random.Random(3)
-    places = [*range(-2, 70), 511, 512, 513, 2**40, 2**62, *(draw.randrange(10**6) for _ in range(60))]
+    places = [*range(-2, 70), 511, 512, 513, 2**40, 2**62, 2**63 - 1, *(draw.randrange(10**6) for _ in range(60))]
     items = [(number, number % 2, draw.choice(places), draw.randrange(30)) for number in range(600)]
     ends = [place for place in places if place > 0]
-    ranges = {(draw.randrange(2), *sorted(draw.choices(ends, k=2))) for _ in range(300)} | {(0, 1, 2**63 - 16)}
+    ranges = {(draw.randrange(2), *sorted(draw.choices(ends, k=2))) for _ in range(300)} | {(0, 1, 2**63 - 1)}
     found = top_n_in_ranges(
         small_table(spark, items, "id long, kind int, place long, score int"),
         small_table(spark, ranges, "kind int, low long, high long"),

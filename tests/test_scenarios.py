@@ -1,6 +1,7 @@
 """Features, advice and forecasts of hand-made scenarios."""
 
 import math
+import sys
 from datetime import date
 
 import pytest
@@ -131,3 +132,10 @@ def test_uplift_measures_each_recommendation_alone(spark):
     assert [row.revenue_gain for row in rows] == pytest.approx(gains)
     assert [row.new_value for row in rows] == ["1", "PG-13", "2027-11-15", "[Big Disney]", "Ada", "[Bo]", "30000000"]
     assert [row.extra_budget for row in rows] == [0] * 6 + [29 * MILLION]
+
+
+def test_only_a_true_overflow_is_clamped(spark):
+    rows = small_table(spark, [(1, 1000, 709.0), (2, 1, 710.0)], f"id long, budget long, {PREDICTION} double")
+    outlook = by_key(with_outlook(rows))
+    assert outlook[1].predicted_revenue == pytest.approx(math.expm1(709))
+    assert outlook[2].predicted_revenue == outlook[2].roi_percent == sys.float_info.max
