@@ -19,7 +19,7 @@ from reelcast.functions.dates import iso_time, strict_date, utc_day
 from reelcast.functions.lists import count_entries, first_entry, has_entry, join_entries
 from reelcast.functions.text import is_filled
 from reelcast.operators.ranking import latest_per_key
-from reelcast.sources.documents import FETCH_ORDER, failure_reason, with_document
+from reelcast.sources.documents import FETCH_ORDER, HTTP_OK, failure_reason, with_document
 
 # Release types that stand for a limited and a general cinema release.
 CINEMA_RELEASE_TYPES = (2, 3)
@@ -186,7 +186,7 @@ def latest_successes(judged: DataFrame) -> DataFrame:
 
 def extract_latest(fetches: DataFrame, *extractors: Extractor) -> DataFrame:
     """The extractors' columns for each film, from its latest document."""
-    return latest_successes(judge_and_extract(fetches, *extractors))
+    return latest_successes(judge_and_extract(fetches.where(F.col("http_status") == HTTP_OK), *extractors))
 
 
 def flatten_documents(fetches: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from reelcast.functions.columns import NamedColumns, flag, mean_of, or_default,
 from reelcast.functions.text import is_filled
 from reelcast.operators.running import with_prior_sums
 from reelcast.operators.tasks import run_concurrently
+from reelcast.sources.workspace import materialize
 
 # The roles that have a track record, and the column that names the person.
 ROLE_COLUMNS = {"director": "director_name", "lead_actor": "actor_1_name"}
@@ -40,7 +41,8 @@ def track_record(films: DataFrame, role: str, *, strict: bool = False) -> DataFr
 
 
 def track_records(films: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The track records of both roles."""
+    """The track records of both roles. Their few input columns are computed once, for all the passes."""
+    films = materialize(films.select("id", "release_date", "revenue", *ROLE_COLUMNS.values()), "credits")
     roles = [partial(track_record, films, role, strict=strict) for role in ROLE_COLUMNS]
     directors, leads = run_concurrently(films.sparkSession, roles)
     return directors.join(leads, "id")

@@ -29,7 +29,9 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_all_features(_scenarios(spark, data_dir), _profiles(spark, data_dir))
+    """Deriving features reads the scenarios three times, so their repeats are removed only once, beforehand."""
+    scenarios = materialize(_scenarios(spark, data_dir), "scenarios")
+    return features.with_all_features(scenarios, _profiles(spark, data_dir))
 
 
 def _train_best_model(spark: SparkSession, data_dir: str) -> str:

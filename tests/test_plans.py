@@ -8,16 +8,14 @@ from reelcast.queries.index import QUERIES
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, no_automatic_broadcast):
     """A query's plan as it is when no table is small enough to be broadcast of its own accord."""
 
     def explain(name: str) -> str:
         QUERIES[name](spark, str(data_root / "sf0.01")).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 def operators(plan: str) -> list[str]:
@@ -44,6 +42,7 @@ def test_documents_are_parsed_once_and_flattened_before_the_only_shuffle(plan_of
     plan = plan_of("extract_crew")
     assert operators(plan).count("Exchange") == 1
     assert plan.count("StructField(credits") == 1 and "StructField(videos" not in plan
+    assert re.search(r"PushedFilters: .*EqualTo\(http_status,200\)", plan)
     assert "body" not in re.search(r"\) Exchange\n(.*)", plan)[1]
 
 
@@ -56,3 +55,11 @@ def test_candidates_are_filtered_in_the_scan_and_cut_before_the_first_shuffle(pl
 def test_competition_never_shuffles_films(plan_of):
     shuffled = re.findall(r"\) Exchange\n(.*)", plan_of("release_window_competition"))
     assert shuffled and not any(re.search(r"\bid#", columns) for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [("build_model_table", "films", 2), ("similar_films", "films", 1), ("scenario_feature_table", "scenarios", 0)],
+)
+def test_wide_or_costly_inputs_are_not_read_again_and_again(plan_of, name, table, scans):
+    assert plan_of(name).count(f"/{table}.parquet") == scans
