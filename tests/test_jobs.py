@@ -1,6 +1,7 @@
 """The batch jobs, through the command line and as a restartable run."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,6 +87,13 @@ def test_scoring_writes_its_advice(spark, data_dir, folder, table, name):
     assert_same_rows(read_table(spark, f"{folder}/{table}"), stated_result(name, data_dir))
 
 
+def test_scoring_explains_its_codes_and_describes_the_catalogue(spark, data_dir, folder):
+    lists = ("factors", "positive"), ("factors", "negative"), ("recommendations", "recommendations")
+    codes = set().union(*(row[name] for table, name in lists for row in read_table(spark, f"{folder}/{table}").collect()))
+    assert codes == set(by_key(read_table(spark, f"{folder}/advice_texts"), "code"))
+    assert_same_rows(read_table(spark, f"{folder}/catalogue"), stated_result("dataset_summary", data_dir))
+
+
 def test_scoring_without_a_model_says_so(spark, data_dir, tmp_path):
     inputs = {"scenarios": data_dir / "scenarios.parquet", "films": data_dir / "films.parquet"}
     with pytest.raises(SystemExit, match="No model is saved"):
@@ -127,6 +135,15 @@ def test_a_restarted_run_returns_what_an_unbroken_run_does(spark, data_dir, tmp_
         run.run_stage("score")
 
     assert_same_rows(run.run(), unbroken)
-    assert [path.name for path in (tmp_path / "stopped/raw/films").iterdir()] == ["v00000001"]
+    assert [path.name for path in (tmp_path / "stopped/raw/films/_versions").iterdir()] == ["v00000001"]
+
+    changed = {
+        "scenarios": run.scenarios.where("scenario_id % 2 = 0"),
+        "settings": selection.TrainingSettings(),
+        "fetches": run.fetches.where("http_status = 200"),
+    }
+    for (name, value), finished in zip(changed.items(), (3, 2, 0)):
+        assert sum(map(replace(run, **{name: value}).is_finished, STAGES)) == finished
+    assert_same_rows(replace(run, scenarios=changed["scenarios"]).run(), unbroken.where("scenario_id % 2 = 0"))
     run.run_stage("engineer")
     assert [run.is_finished(stage) for stage in STAGES] == [True, True, False, False]
