@@ -7,7 +7,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-ARTICLE, BODY, FURNITURE = "article", "body", "furniture"
+# Zones of a page. Any other zone is the number of an element that only looks like furniture, such as a form.
+CONTENT, FURNITURE = 0, -1
 
 # HTML elements by what they mean for the text, and the class, id and role words of page furniture.
 _BLOCKS = frozenset(
@@ -18,7 +19,7 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
@@ -39,13 +40,14 @@ _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
 
 
 class Block(NamedTuple):
-    """A block's text, how much of it is in links, its element, the number of that one's parent, and its region."""
+    """A block's text, how much of it is in links, its element, the number of that one's parent, and its place."""
 
     text: str
     link_chars: int
     tag: str
     parent: int
-    region: str
+    zone: int
+    in_article: bool
 
 
 class _Element(NamedTuple):
@@ -55,7 +57,8 @@ class _Element(NamedTuple):
     block_tag: str = ""
     block: int = 0
     parent: int = 0
-    region: str = BODY
+    zone: int = CONTENT
+    in_article: bool = False
     is_link: bool = False
     is_unseen: bool = False
 
@@ -94,7 +97,7 @@ class _Page:
     def end_block(self) -> None:
         if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip():
             inner = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars, inner.block_tag, inner.parent, inner.region))
+            self.blocks.append(Block(text, self._link_chars, inner.block_tag, inner.parent, inner.zone, inner.in_article))
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, source: str, number: int) -> None:
@@ -109,15 +112,15 @@ class _Page:
 
         outer = self._open[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        region = _region(tag, attributes, outer.region)
+        zone = _zone(tag, attributes, number, outer)
+        in_article = outer.in_article or not {tag, attributes.get("role")}.isdisjoint({"article", "main"})
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         is_unseen = outer.is_unseen or is_hidden or tag in _UNSEEN
         if tag in _BLOCKS:
-            element = _Element(tag, tag, number, outer.block, region, is_link, is_unseen)
+            element = _Element(tag, tag, number, outer.block, zone, in_article, is_link, is_unseen)
         else:
-            is_inset = region == FURNITURE != outer.region
-            element = outer._replace(tag=tag, is_link=is_link, is_unseen=is_unseen or is_inset)
+            element = outer._replace(tag=tag, is_link=is_link, is_unseen=is_unseen or zone != outer.zone)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -132,16 +135,15 @@ class _Page:
                 return
 
 
-def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
+def _zone(tag: str, attributes: dict[str, str], number: int, outer: _Element) -> int:
+    # An article's own header holds its title.
+    harmless = {"header"} if outer.in_article else set()
+    if outer.zone == FURNITURE or tag in _FURNITURE_TAGS - harmless:
+        return FURNITURE
     words = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
         if _DESCRIPTIVE_WORDS.isdisjoint(parts):
             words.update(parts)
-    # An article's own header holds its title.
-    signs = (words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS) - ({"header"} if outer == ARTICLE else set())
-    if signs:
-        return FURNITURE
-    return ARTICLE if {tag, attributes.get("role")} & {"article", "main"} else outer
+    looks_like_furniture = tag == "form" or (tag not in ("html", "body") and (words & _FURNITURE_WORDS) - harmless)
+    return number if looks_like_furniture else outer.zone

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelcast.llm.html_blocks import ARTICLE, FURNITURE, split_blocks
+from reelcast.llm.html_blocks import CONTENT, FURNITURE, split_blocks
 from reelcast.llm.texts import map_texts
 
 # The commonest function words of English, German, French and Spanish.
@@ -32,7 +32,7 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-_BLOCKS = "array<struct<text: string, link_chars: long, tag: string, parent: long, region: string>>"
+_BLOCKS = "array<struct<text: string, link_chars: long, tag: string, parent: long, zone: long, in_article: boolean>>"
 _GOOD, _NEAR_GOOD, _SHORT, _BAD = "good", "near_good", "short", "bad"
 
 
@@ -63,13 +63,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         return pa.array([split_blocks(html or "") for html in htmls.to_pylist()], arrow_type)
 
     split = map_texts(spark, F.make_valid_utf8("html"), blocks_of, schema)
-    labelled = F.transform(
-        F.filter("text", lambda block: block["region"] != FURNITURE),
-        lambda block: block.withField("label", _own_label(block, rules)),
-    )
-    blocks = F.col("text")
-    for step in (split, labelled, _within_article(blocks), _with_some_good(blocks), _accepted_text(blocks)):
-        pages = pages.withColumn("text", step)
+    labelled = F.transform("text", lambda block: block.withField("label", _own_label(block, rules)))
+    pages = pages.withColumn("text", split).withColumn("text", labelled)
+    for step in (_without_furniture, _within_article, _with_some_good, _accepted_text):
+        pages = pages.withColumn("text", step(F.col("text")))
     return pages
 
 
@@ -78,7 +75,7 @@ def _is_heading(block: Column) -> Column:
 
 
 def _in_article(block: Column) -> Column:
-    return block["region"] == ARTICLE
+    return block["in_article"]
 
 
 def _is_good(block: Column) -> Column:
@@ -101,11 +98,20 @@ def _own_label(block: Column, rules: BlockRules) -> Column:
     )
 
 
+def _without_furniture(blocks: Column) -> Column:
+    """The blocks outside page furniture. Failing any good one, a title with good text betrays a mere wrapper."""
+    good_zones = F.filter(blocks, _is_good)["zone"]
+    titled_zones = F.filter(blocks, lambda block: (block["tag"] == "h1") & (block["zone"] != FURNITURE))["zone"]
+    wrapper = F.when(~F.array_contains(good_zones, CONTENT), F.get(F.array_intersect(titled_zones, good_zones), 0))
+    return F.transform(F.array(wrapper), lambda zone: F.filter(blocks, lambda one: one["zone"].isin(CONTENT, zone)))[0]
+
+
 def _within_article(blocks: Column) -> Column:
     """Only the declared article's blocks, unless it is a mere teaser beside good text elsewhere."""
     has_substance = F.exists(blocks, lambda block: _in_article(block) & (_is_good(block) | (block["tag"] == "h1")))
     is_trusted = has_substance | (F.exists(blocks, _in_article) & ~F.exists(blocks, _is_good))
-    return F.when(is_trusted, F.filter(blocks, _in_article)).otherwise(F.filter(blocks, lambda block: ~_in_article(block)))
+    outside = F.filter(blocks, lambda block: ~_in_article(block))
+    return F.when(is_trusted, F.filter(blocks, _in_article)).otherwise(outside)
 
 
 def _with_some_good(blocks: Column) -> Column:

@@ -35,6 +35,10 @@ PAGES = {
     "teaser beside the text": (f"<div class='has-sidebar'><p>{ONE}</div><article><h3>Next</h3>Soon.</article>", [ONE]),
     "short article": ("<nav>Menu</nav><main><p>Closed today.</main>", ["Closed today."]),
     "furniture only": (f"<aside>{ONE}</aside><form><p>{ONE}</form><p hidden>{ONE}<div role=alert>{ONE}</div>", []),
+    "page in a form": (
+        f"<form><div class=sidebar-left><h1>Title</h1><p>{ONE}<div class=comments>{OTHER}</div></div>Send</form>",
+        ["Title", ONE],
+    ),
     "very long": ("<article>" + f"<div><p>{ONE}" * 5000, [ONE] * 5000),
     "null": (None, []),
     "empty": ("", []),
@@ -59,7 +63,7 @@ def test_blocks_of_careless_markup(html, texts):
 def test_main_texts(spark):
     pages = documents(spark, [(name, html) for name, (html, _) in PAGES.items()], "name string, html string")
     found = dict(extract_main_text(pages).select("name", "text").collect())
-    assert {name: text.splitlines() for name, text in found.items()} == {name: lines for name, (_, lines) in PAGES.items()}
+    assert found == {name: "\n".join(lines) for name, (_, lines) in PAGES.items()}
 
 
 def test_repeated_rows_null_ids_and_other_columns_are_kept(spark):
