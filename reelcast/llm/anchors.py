@@ -156,7 +156,8 @@ class Router:
         entry = np.searchsorted(known, keys)
         repeats = np.append(known, -1)[entry] == keys
         starts, lengths, entry = starts[repeats], lengths[repeats], entry[repeats]
-        home, salt_bits = _unpack(repeated["home"], np.int64)[0][entry], _unpack(repeated["salt_bits"], np.uint8)[0][entry]
+        home = _unpack(repeated["home"], np.int64)[0][entry]
+        salt_bits = _unpack(repeated["salt_bits"], np.uint8)[0][entry]
 
         gaps = starts - offsets_of(lengths)[:-1]
         first = np.flatnonzero(starts_run(gaps, home, salt_bits))

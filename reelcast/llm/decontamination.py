@@ -40,7 +40,9 @@ class OverlapSettings:
     benchmark_block_bytes: int = 8 * 2**20
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """Add ``n_words``, ``matches`` and ``n_hit``, the number of words inside any match, to each document.
 
     ``benchmark`` has ``item_id`` and ``text``. A match is a maximal run of words that also occurs in an item
@@ -83,7 +85,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, settings: OverlapSe
     return rows.withColumn("n_hit", _words_covered(F.col("matches")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """The rows without any :func:`benchmark_overlap`, with all their columns, whatever these are called."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
     return benchmark_overlap(packed, benchmark, settings).where("n_hit = 0").select("original.*")

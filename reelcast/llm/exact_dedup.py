@@ -53,7 +53,8 @@ def exact_duplicates(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES, carry:
             pairs = _adjacent_pairs(levels[-1])
             levels.append(scratch.materialize(_name(pairs, pairs.sample(_PROBE_SHARE, seed=0)), "pair-names"))
         elected = elect(_identities(levels), "identity", prefer=[-F.col("facts.characters")])
-    return elected.select("doc_id", "row_key", "identity", "keep_id", "group_size", "kept", "facts.*").drop("characters")
+    groups = elected.select("doc_id", "row_key", "identity", "keep_id", "group_size", "kept", "facts.*")
+    return groups.drop("characters")
 
 
 def drop_exact_duplicates(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -65,8 +65,9 @@ class ByteGru(NamedTuple):
         units = states.shape[-1]
         cells = (symbols[..., None] * units + np.arange(units)).ravel()
         by_symbol = np.stack([np.bincount(cells, gate.ravel(), self.inputs[0].size) for gate in at_inputs])
+        by_symbol = by_symbol.reshape(self.inputs.shape).astype(errors.dtype)
         at_output, at_bias = (errors @ states[1:]).sum(axis=0), errors[:, 0].sum(axis=(0, 2))[:, None]
-        return loss, ByteGru(by_symbol.reshape(self.inputs.shape).astype(errors.dtype), at_recurrent, at_output, at_bias)
+        return loss, ByteGru(by_symbol, at_recurrent, at_output, at_bias)
 
     def trained(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> ByteGru:
         """The network after one Adam step for each batch of sequences and labels, at the given rates."""

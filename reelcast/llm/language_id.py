@@ -106,8 +106,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    usable = usable.select("lang", "text", F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(_DRAWS)).alias("draw"))
+    """The training sample. A text is in it if its hash lies below its language's cutoff."""
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(_DRAWS)).alias("draw")
+    usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select("lang", "text", draw)
     counts = usable.groupBy("lang").agg(F.count_distinct("draw")).limit(settings.max_languages + 1).collect()
     if len(counts) > settings.max_languages:
         raise ValueError(f"The documents have more than {settings.max_languages} languages")
@@ -117,7 +118,7 @@ def _excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
     cutoff = F.create_map(*map(F.lit, chain.from_iterable(cutoffs)))[F.col("lang")]
     places = F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", (F.col("draw") % places + 1).cast("int"), settings.excerpt_chars)
-    drawn = usable.where(F.col("draw") < cutoff).select((F.col("draw") / cutoff).alias("place"), "lang", excerpt.alias("excerpt"))
+    drawn = usable.select((F.col("draw") / cutoff).alias("place"), "lang", excerpt.alias("excerpt")).where("place < 1")
     return drawn.distinct().orderBy(*drawn.columns).limit(settings.max_rows).toArrow()
 
 

@@ -50,7 +50,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, and what ``URL_RULES`` say about them. Without a rule, a page is allowed."""
-    judged = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), small_table(spark, URL_RULES, RULE_SCHEMA))
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -100,7 +101,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document stem from the benchmark, and from which items."""
-    overlap = benchmark_overlap(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    overlap = benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
     items = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
     return overlap.select(
         "doc_id",

@@ -88,7 +88,8 @@ class SecretModel:
             "repeats": share(r"(.)(?=\1)"),
             "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         }
-        for name, tokens, odds in (("neighbour", _neighbours(), self.neighbour_odds), ("path", _path_words(), self.path_odds)):
+        contexts = ("neighbour", _neighbours(), self.neighbour_odds), ("path", _path_words(), self.path_odds)
+        for name, tokens, odds in contexts:
             table = F.create_map(*map(F.lit, chain.from_iterable({**odds, "": 0.0}.items())))
             known = F.array_append(F.transform(tokens, table.__getitem__), 0.0)
             features |= {f"{name}_for": F.array_max(known), f"{name}_against": F.array_min(known)}

@@ -75,7 +75,8 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
         roots = connected_components(link_fingerprints(members, settings)).withColumnRenamed("node", "fingerprint")
         members = lookup(members, roots, ["fingerprint"], spread_by=["row_key"])
         elected = elect(members.withColumn("root", F.coalesce("root", "fingerprint")), "root")
-    return elected.select("doc_id", "row_key", "fingerprint", elected.keep_id.alias("component_id"), "group_size", "kept")
+    component_id = F.col("keep_id").alias("component_id")
+    return elected.select("doc_id", "row_key", "fingerprint", component_id, "group_size", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -103,7 +104,8 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     ship_package(prints.sparkSession)
     width = _BITS // settings.segments
     strides = [(width + 1) ** segment for segment in range(settings.segments)]
-    visits = prints.select("fingerprint").distinct().withColumn("cell", _grid_cell(F.col("fingerprint"), width, strides))
+    own_cell = _grid_cell(F.col("fingerprint"), width, strides)
+    visits = prints.select("fingerprint").distinct().withColumn("cell", own_cell)
     for step in range(math.ceil(settings.max_distance / 2)):
         visits = _with_adjacent_cells(visits, width, strides)
         visits = visits.distinct() if step else visits

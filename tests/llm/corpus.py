@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelcast.sources.tables import small_table
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = """
     row_key document original value name position last bucket facts identity kept keep_id group_size fingerprint
     root size origin band target repeats repetition chunk digest start length content hits score matches n_words
     n_hit outcome lang_pred address token page host path rule verdict before after gaps count _salt _serial
+    held_out toxic is_secret dotted.name
 """.split()
 
 
@@ -44,7 +45,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def documents(spark, rows, schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions, with extra columns whose names could clash."""
     table = small_table(spark, rows, schema).repartition(3)
-    return table.withColumns({name: F.lit(f"my {name}") for name in [*CLASHING_NAMES, "odd.name"] if name not in table.columns})
+    return table.withColumns({name: F.lit(f"my {name}") for name in CLASHING_NAMES if name not in table.columns})
 
 
 def bag(result: DataFrame, *columns: str) -> Counter:

@@ -13,12 +13,14 @@ ITEM_SCHEMA = "item_id long, text string"
 
 _draw = random.Random(10)
 ITEMS = [(number, prose(_draw, _draw.randrange(3, 30), vocabulary=9)) for number in range(20)]
-ITEMS += [ITEMS[0], (0, "Élan Vital"), (None, prose(_draw, 12)), (30, None), (31, "?!"), (32, "la " * 40), (33, ITEMS[1][1])]
+ITEMS += [ITEMS[0], (0, "Élan Vital"), (None, prose(_draw, 12)), (30, None), (31, "?!")]
+ITEMS += [(32, "la " * 40), (33, ITEMS[1][1])]
 
 
 def _quotation():
     words = (_draw.choice(ITEMS)[1] or "").split()
-    return _draw.choice([" ", ", ", "_\n"]).join(words[_draw.choice([0, 0, 3]) :][: _draw.choice([9, 10, 11, 99])]).title()
+    separator, start, length = map(_draw.choice, ([" ", ", ", "_\n"], [0, 0, 3], [9, 10, 11, 99]))
+    return separator.join(words[start : start + length]).title()
 
 
 ROWS = [(number, f"{prose(_draw, 5, 12)} {_quotation()} {_quotation()}") for number in range(150)]
@@ -47,8 +49,8 @@ def overlap_by_hand(text):
 @pytest.mark.parametrize("settings", [OverlapSettings(), OverlapSettings(shard_bytes=500, benchmark_block_bytes=500)])
 def test_any_sharding_finds_every_window(spark, settings):
     rows = benchmark_overlap(documents(spark, ROWS), documents(spark, ITEMS, ITEM_SCHEMA), settings).collect()
-    found = Counter((row.doc_id, row.n_words, row.n_hit, frozenset(match.item_id for match in row.matches)) for row in rows)
-    assert found == Counter((doc_id, *overlap_by_hand(text)) for doc_id, text in ROWS)
+    found = [(row.doc_id, row.n_words, row.n_hit, frozenset(match.item_id for match in row.matches)) for row in rows]
+    assert Counter(found) == Counter((doc_id, *overlap_by_hand(text)) for doc_id, text in ROWS)
 
 
 def test_matches_are_the_longest_and_say_where_they_are(spark):
@@ -62,7 +64,8 @@ def test_only_clean_documents_stay(spark):
     docs = documents(spark, ROWS)
     kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_SCHEMA))
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "text", "n_hit") == Counter((*row, "my n_hit") for row in ROWS if not overlap_by_hand(row[1])[1])
+    clean = [(doc_id, text, "my n_hit") for doc_id, text in ROWS if not overlap_by_hand(text)[1]]
+    assert bag(kept, "doc_id", "text", "n_hit") == Counter(clean)
 
 
 def test_empty_tables(spark):

@@ -13,14 +13,16 @@ from tests.llm.corpus import bag, documents, odd_rows
 
 def groups_by_hand(rows):
     groups = defaultdict(list)
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)):
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((doc_id, text))
-    return [sorted(group, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)) for group in groups.values()]
+    return groups.values()
 
 
 def expected(rows):
     return Counter(
-        (doc_id, group[0][0], len(group), place == 0) for group in groups_by_hand(rows) for place, (doc_id, _) in enumerate(group)
+        (doc_id, group[0][0], len(group), place == 0)
+        for group in groups_by_hand(rows)
+        for place, (doc_id, _) in enumerate(group)
     )
 
 
@@ -39,7 +41,8 @@ def test_odd_rows(spark):
     assert bag(exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept") == expected(odd_rows())
     kept = drop_exact_duplicates(docs, block_bytes=2**16)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "text", "kept") == Counter((*group[0], "my kept") for group in groups_by_hand(odd_rows()))
+    winners = [(*group[0], "my kept") for group in groups_by_hand(odd_rows())]
+    assert bag(kept, "doc_id", "text", "kept") == Counter(winners)
 
 
 def test_empty_table(spark):

@@ -22,7 +22,8 @@ def sentence(draw, lang, words=8):
 
 def corpus(seed, weights):
     draw = random.Random(seed)
-    return [(number, sentence(draw, lang), lang) for number, lang in enumerate(draw.choices(list(SYLLABLES), weights, k=600))]
+    languages = draw.choices(list(SYLLABLES), weights, k=600)
+    return [(number, sentence(draw, lang), lang) for number, lang in enumerate(languages)]
 
 
 TRAINING_ROWS = corpus(15, [30, 3, 1]) + [(*row, None) for row in odd_rows()] + [(1, None, "up"), (2, "123", "digits")]

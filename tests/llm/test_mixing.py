@@ -26,8 +26,8 @@ def targets_by_hand(sizes, weights):
     full = set()
     while True:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
-        open_weight = sum(weight for source, weight in weights.items() if source not in full)
-        targets = {source: 3 * size if source in full else left * weights[source] / open_weight for source, size in sizes.items()}
+        level = left / sum(weight for source, weight in weights.items() if source not in full)
+        targets = {source: 3 * size if source in full else level * weights[source] for source, size in sizes.items()}
         above = {source for source in sizes if targets[source] > 3 * sizes[source]}
         if not above:
             return targets

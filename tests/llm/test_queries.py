@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from reelcast.llm import queries, statements
+from reelcast.llm.__main__ import main
 from reelcast.sources.workspace import materialize
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpus import bag, documents, odd_rows
@@ -37,7 +38,10 @@ def small(data_root):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.url_verdicts, statements.URL_VERDICTS), (queries.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS)],
+    [
+        (queries.url_verdicts, statements.URL_VERDICTS),
+        (queries.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS),
+    ],
     ids=["url_verdicts", "exact_duplicate_groups"],
 )
 def test_queries_match_their_sql(spark, data_root, query, sql):
@@ -64,26 +68,32 @@ def test_languages_of_held_out_documents(spark, data_root):
 def test_main_texts_are_the_articles(spark, data_root):
     def article(page):
         blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     expected = {page_id: article(page) for page_id, page in column_by_id(data_root / "sf0.01", "pages", "html").items()}
     assert dict(queries.main_texts(spark, str(data_root / "sf0.01")).select("page_id", "text").collect()) == expected
 
 
 def test_fingerprints_are_written_as_unsigned_hexadecimal(spark, small):
-    expected = {key: f"{fingerprint_by_hand(text) % 2**64:016x}" for key, text in column_by_id(small, "documents", "text").items()}
+    texts = column_by_id(small, "documents", "text")
+    expected = {doc_id: f"{fingerprint_by_hand(text) % 2**64:016x}" for doc_id, text in texts.items()}
     assert dict(queries.near_duplicate_groups(spark, str(small)).select("doc_id", "fingerprint").collect()) == expected
 
 
-def test_the_mix_is_about_as_large_as_the_corpus(spark, small):
-    plan = queries.source_mix(spark, str(small)).toPandas()
+def test_the_command_line_writes_a_mix_about_as_large_as_the_corpus(spark, small, tmp_path):
+    main(["source_mix", f"--data={small}", f"--output={tmp_path}"])
+    plan = pq.read_table(tmp_path).to_pandas()
     assert plan.groupby("source").target.first().sum() == pytest.approx(plan["size"].sum())
     assert plan.taken.sum() == pytest.approx(plan["size"].sum(), rel=0.05)
 
 
 def test_repeated_passages(spark, small):
     expected = removed_by_hand(list(column_by_id(small, "documents", "text").items()), 50)
-    summaries = ((key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in expected)
+    summaries = (
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    )
     assert bag(queries.repeated_passages(spark, str(small))) == Counter(summaries)
 
 

@@ -80,7 +80,8 @@ def test_any_split_of_the_work_gives_the_exact_result(spark, settings):
     for _ in range(240):
         source = draw.choice(texts)
         start = draw.randrange(len(source))
-        pieces = [prose(draw, draw.randrange(12), vocabulary=3), source[start : start + draw.randrange(40, 200)], common, "é"]
+        filler = prose(draw, draw.randrange(12), vocabulary=3)
+        pieces = [filler, source[start : start + draw.randrange(40, 200)], common, "é"]
         texts.append("".join(draw.choices(pieces, k=4)) + "." if draw.random() < 0.8 else source)
     rows = list(zip(draw.sample(range(1000), len(texts)), texts)) + [(500, common)] * 40
     assert removed(spark, rows, settings) == removed_by_hand(rows, settings.min_bytes)

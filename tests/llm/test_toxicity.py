@@ -1,4 +1,4 @@
-"""The lexicon automaton, the context rules and training. The insults and their misspellings are made up for the tests."""
+"""The lexicon automaton, the context rules and training. The insults and misspellings are made up for the tests."""
 
 import random
 from collections import Counter

@@ -37,9 +37,9 @@ def judge_by_hand(url):
 
 def test_the_index_finds_what_trying_every_rule_finds(spark):
     draw = random.Random(1)
-    hosts = ["net", "EXAMPLE.net", "a.example.net", "myexample.net", "example.com", "net.org", "x.mycasino1.org", "a.net:80"]
-    paths = ["", "/", "/en/", "/en", "/EN/x", "/de", "/desk", "/a+b/c/d.html", "/aab/d.html", "/roads", "/xy", "?/en/", "#/"]
-    urls = [*ODD_URLS, *(f"https://{draw.choice(hosts)}{draw.choice(paths)}{draw.choice(['', '?u=a://b'])}" for _ in range(500))]
+    hosts = "net EXAMPLE.net a.example.net myexample.net example.com net.org x.mycasino1.org a.net:80".split()
+    paths = ["", *"/ /en/ /en /EN/x /de /desk /a+b/c/d.html /aab/d.html /roads /xy ?/en/ #/".split()]
+    urls = [*ODD_URLS, *("https://" + "".join(map(draw.choice, (hosts, paths, ["", "?u=a://b"]))) for _ in range(500))]
     rows = [(draw.choice([None, 1, number]), url) for number, url in enumerate(urls)]
     judged = judge_urls(documents(spark, rows, "page_id long, url string"), small_table(spark, RULES * 2, RULE_SCHEMA))
     expected = Counter((page, *judge_by_hand(url), "my token") for page, url in rows)
@@ -49,7 +49,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = small_table(spark, [(token,) for token in ["", "net", "example"] * 3 + ["", "en", "com"]], "token string")
     filed = dict(index_rules(small_table(spark, RULES, RULE_SCHEMA), tokens).select("rule", "token").collect())
-    assert [filed[rule] for rule in ("net/", "example.net/en/", "example.com/de", "*/*ads*")] == ["net", "en", "com", ""]
+    assert filed.items() >= {"net/": "net", "example.net/en/": "en", "example.com/de": "com", "*/*ads*": ""}.items()
 
 
 def test_empty_tables(spark):
