@@ -25,11 +25,6 @@ SETTINGS = {
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     # Recording a call site for every column expression slows down building the wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams accept arbitrarily late rows, so the ids they have seen must be able to spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -60,6 +60,8 @@ class Scratch:
         """Write ``rows`` to a new folder and read them from there."""
         folder = self.new_folder(purpose)
         rows.write.parquet(folder)
+        system, location = files.resolve(self._spark, folder)
+        system.deleteOnExit(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def clear(self, keep_newest: int = 0) -> None:
@@ -67,6 +69,7 @@ class Scratch:
         while len(self._made) > keep_newest:
             system, location = files.resolve(self._spark, self._made.pop(0))
             system.delete(location, True)
+            system.cancelDeleteOnExit(location)
 
 
 _scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
@@ -76,7 +79,8 @@ _scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that are written inside the context when it ends.
 
-    Outside any such context they stay, since a DataFrame that was returned may still read them.
+    Outside any such context a DataFrame that was returned may still read them, so materialized tables
+    stay until the application ends, and folders from :func:`new_folder` for good.
     """
     with Scratch(spark) as scratch:
         token = _scratch.set(scratch)

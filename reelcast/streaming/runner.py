@@ -11,6 +11,14 @@ from reelcast.sources.workspace import cached, scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Streams accept arbitrarily late rows, so the ids they have seen must be able to spill to disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(stream: DataFrame, write_batch: BatchWriter, output: str, interval: str | None = None) -> StreamingQuery:
     """Feed the stream's non-empty batches to ``write_batch``.
@@ -28,4 +36,14 @@ def start(stream: DataFrame, write_batch: BatchWriter, output: str, interval: st
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+
+    # A query copies the session's settings when it starts, so they need to hold only for that moment.
+    settings = stream.sparkSession.conf
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
+        return writer.foreachBatch(on_batch).start()
+    finally:
+        for name in unset:
+            settings.unset(name)

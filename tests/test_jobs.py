@@ -89,8 +89,8 @@ def test_scoring_writes_its_advice(spark, data_dir, folder, table, name):
 
 def test_scoring_explains_its_codes_and_describes_the_catalogue(spark, data_dir, folder):
     lists = ("factors", "positive"), ("factors", "negative"), ("recommendations", "recommendations")
-    codes = set().union(*(row[name] for table, name in lists for row in read_table(spark, f"{folder}/{table}").collect()))
-    assert codes == set(by_key(read_table(spark, f"{folder}/advice_texts"), "code"))
+    codes = (row[name] for table, name in lists for row in read_table(spark, f"{folder}/{table}").collect())
+    assert set().union(*codes) == set(by_key(read_table(spark, f"{folder}/advice_texts"), "code"))
     assert_same_rows(read_table(spark, f"{folder}/catalogue"), stated_result("dataset_summary", data_dir))
 
 
