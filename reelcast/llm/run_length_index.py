@@ -15,13 +15,16 @@ from reelcast.llm.suffix_array import suffix_array
 
 
 class RunLengthIndex:
-    """Beside the text, the index keeps a few integers per run of the transform and nothing per symbol."""
+    """Beside the text, the index keeps a few integers per run of the transform and two bits per symbol."""
 
     def __init__(self, text: np.ndarray) -> None:
         order = suffix_array(text)
         transform = text[order - 1]
         self._text = text
-        self._first_row = np.flatnonzero(starts_run(transform))
+        opens_run = starts_run(transform)
+        self._run_marks = np.packbits(np.pad(opens_run, (0, -len(text) % 64)), bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._run_marks))
+        self._first_row = np.flatnonzero(opens_run)
         self._last_row = np.append(self._first_row[1:], len(text)) - 1
         self._symbol = transform[self._first_row]
         self._first_sample, self._last_sample = order[self._first_row], order[self._last_row]
@@ -52,7 +55,7 @@ class RunLengthIndex:
         for count in unfinished.tolist():
             cursor, row, length = cursor[:count] - 1, row[:count], length[:count]
             symbol = query[cursor]
-            run = np.searchsorted(self._last_row, row)
+            run = self._run_of(row)
             stuck = np.flatnonzero(self._symbol[run] != symbol)
             if len(stuck):
                 matched = query_from[cursor[stuck] + 1]
@@ -61,6 +64,10 @@ class RunLengthIndex:
             result[cursor] = length = np.minimum(length + 1, limit)
         return result
 
+    def _run_of(self, row: np.ndarray) -> np.ndarray:
+        word, unwanted_bits = row >> 6, (~row & 63).view(np.uint64)
+        return self._runs_before[word] + np.bitwise_count(self._run_marks[word] << unwanted_bits) - 1
+
     def _nearest(self, symbol: np.ndarray, run: np.ndarray, matched: np.ndarray, text_from: np.ndarray) -> np.ndarray:
         """Jump to the closest run of ``symbol`` above or below, whichever keeps more of what has ``matched``.
 

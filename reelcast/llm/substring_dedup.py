@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.anchors import PASSAGE, Router, copy_passages, cut_passages, smallest_hashes, window_starts
-from reelcast.llm.arrays import covered, expand_ranges, offsets_of, split_ranges, starts_run, true_runs
+from reelcast.llm.arrays import covered, expand_ranges, offsets_of, sort_with_order, split_ranges, starts_run, true_runs
 from reelcast.llm.run_length_index import RunLengthIndex
 from reelcast.llm.texts import PackedTexts, binary_array, slices
 from reelcast.operators.tasks import ship_package
@@ -31,8 +31,11 @@ from reelcast.session import shuffle_partitions
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary, copies long"
 _ROW_OVERHEAD_BYTES = 64
 _CHUNKS_PER_BUCKET = 6
+# Shorter anchors are fewer, but repeat by chance more often.
+_ANCHOR_SHARE = 0.6
 # Passages are streamed side by side, in pieces of at most this many windows.
 _WINDOWS_PER_STREAM = 256
+_HINT_BITS = 41
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class RepeatSettings:
 
     min_bytes: int = 50
     chunk_bytes: int = 2 * 2**20
-    shard_bytes: int = 2**20
+    shard_bytes: int = 2 * 2**20
     crowd: int = 1024
 
     def __post_init__(self) -> None:
@@ -74,7 +77,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     passes = math.ceil(math.log(max(count, 2), settings.crowd))
     passages, outcomes = documents, []
     for number in range(passes):
-        anchor = window if number else math.ceil(window / 2)
+        anchor = window if number else math.ceil(window * _ANCHOR_SHARE)
         routed = Router(window, anchor, buckets, settings.crowd if number < passes - 1 else math.inf).route(passages)
         shards = routed.repartition(tasks, "home", "salt")
         shards = shards.sortWithinPartitions("home", F.asc_nulls_last("doc_id"), "digest", "start")
@@ -90,10 +93,11 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def _in_chunks(docs: DataFrame, chunk_bytes: int, tasks: int) -> tuple[DataFrame, int, int]:
     """The documents as passages, partitioned by chunk, with the numbers of distinct documents and of chunks."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content"))
-    rows = rows.withColumns({"digest": F.xxhash64("doc_id", "content"), "length": F.octet_length("content").cast("long")})
+    rows = rows.withColumn("digest", F.xxhash64("doc_id", "content"))
+    rows = rows.withColumn("length", F.octet_length("content").cast("long"))
     weight = F.col("length") + _ROW_OVERHEAD_BYTES
-    distinct = rows.groupBy("digest", "length").count()
-    count, size, heaviest_repeat = distinct.agg(F.count("*"), F.sum(weight), F.max(weight * (F.col("count") - 1))).first()
+    measures = F.count("*"), F.sum(weight), F.max(weight * (F.col("count") - 1))
+    count, size, heaviest_repeat = rows.groupBy("digest", "length").count().agg(*measures).first()
 
     # Identical rows share a chunk. If they would overfill it, merging them is worth another shuffle.
     if count and heaviest_repeat > chunk_bytes:
@@ -149,23 +153,27 @@ def _document_ranks(shard: pa.Table) -> np.ndarray:
 def _repeated_windows(texts: PackedTexts, is_window: np.ndarray, ranks: np.ndarray, window: int) -> np.ndarray:
     """Whether the window at each position also occurs in a text of lower rank.
 
-    All texts are first streamed against those of rank 0. The rest are then split by each bit of their
-    rank, from the highest down, and the upper side is streamed against the lower. Marked windows drop
-    out, so equal windows that remain agree in all higher bits, and the lower side is truly earlier.
+    All texts are first streamed against those of rank 0. Few of the windows that are left then have an
+    equal, so hashes choose what to index next: of the windows with one hash, those of the lowest rank.
+    The others are streamed, and stay for another turn if the index does not find them.
     """
     rank = np.repeat(ranks.astype(np.int32), np.diff(texts.offsets))
     is_repeat = _found_in(texts, is_window & (rank == 0), is_window & (rank > 0), window)
 
-    # Most windows that are left belong to one text alone, and need not be indexed again and again.
     left = np.flatnonzero(is_window & (rank > 0) & ~is_repeat)
-    _, kind = np.unique(smallest_hashes(texts.content, window, window)[left], return_inverse=True)
-    for bit in reversed(range(int(ranks.max()).bit_length())):
-        has_company = np.bincount(kind)[kind] > 1
-        left, kind = left[has_company], kind[has_company]
-        sides = np.zeros((2, len(rank)), bool)
-        sides[rank[left] >> bit & 1, left] = True
-        is_repeat |= _found_in(texts, sides[0], sides[1], window)
-        left, kind = left[~is_repeat[left]], kind[~is_repeat[left]]
+    hashes = smallest_hashes(texts.content, window, window)[left] >> np.uint64(64 - _HINT_BITS)
+    hashes, order = sort_with_order(hashes.astype(np.int64))
+    left = left[order]
+    while len(left):
+        opens = starts_run(hashes)
+        kind = np.cumsum(opens) - 1
+        is_later = rank[left] > np.minimum.reduceat(rank[left], np.flatnonzero(opens))[kind]
+        indexed, streamed = np.zeros((2, len(rank)), bool)
+        indexed[left[~is_later & (np.bincount(kind, is_later) > 0)[kind]]] = True
+        streamed[left[is_later]] = True
+        is_repeat |= _found_in(texts, indexed, streamed, window)
+        stays = is_later & ~is_repeat[left]
+        left, hashes = left[stays], hashes[stays]
     return is_repeat
 
 
