@@ -37,7 +37,9 @@ def attach_documents(decisions: DataFrame, docs: DataFrame, *also: str) -> DataF
 
     Of rows with the same key, the one whose other columns sort first is taken.
     """
-    packed = docs.select(row_key(*also).alias("row_key"), F.struct("*").alias("document"))
+    # Keys that differed even in nullability would be cast for the join, and the rows shuffled a second time.
+    key = row_key(*also).cast(decisions.schema["row_key"].dataType)
+    packed = docs.select(key.alias("row_key"), F.struct("*").alias("document"))
     repeats = Window.partitionBy("row_key").orderBy(F.col("document").dropFields("text").cast("string"))
     distinct = packed.withColumn("_place", F.row_number().over(repeats)).where("_place = 1").drop("_place")
     return distinct.join(decisions, "row_key")

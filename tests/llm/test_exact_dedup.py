@@ -45,5 +45,11 @@ def test_odd_rows(spark):
     assert bag(kept, "doc_id", "text", "kept") == Counter(winners)
 
 
+def test_applying_the_decisions_shuffles_the_documents_once(spark, capsys, no_automatic_broadcast):
+    drop_exact_duplicates(documents(spark, [(1, "a"), (2, "a")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\[row_key#\d+, document#", columns)) for columns in shuffled) == 1
+
+
 def test_empty_table(spark):
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
