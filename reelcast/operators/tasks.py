@@ -60,25 +60,20 @@ def add_up(partials: RDD[Result]) -> Result:
     return partials.treeReduce(add, max(math.ceil(math.log(partials.getNumPartitions(), _FAN_IN)), 1))
 
 
-def add_up_by_key(
-    partials: RDD[tuple[int, Result]], key_count: int, fan_in: int = _FAN_IN, spread: int | None = None
-) -> RDD[tuple[int, Result]]:
-    """The same for each of the keys below ``key_count``.
-
-    With ``spread``, the caller promises that a key occurs once in each of that many consecutive partitions.
-    """
+def add_up_by_key(partials: RDD[tuple[int, Result]], key_count: int, fan_in: int = _FAN_IN) -> RDD[tuple[int, Result]]:
+    """The same for each of the keys below ``key_count``."""
     partitions = partials.getNumPartitions()
-    groups = spread = spread or max(partitions, 2)
 
     def by_partition(number: int, pairs: Iterator[tuple[int, Result]]) -> Iterator[tuple[tuple[int, int], Result]]:
-        return (((key, number % spread), value) for key, value in pairs)
+        return (((key, number), value) for key, value in pairs)
 
-    sums = partials.mapPartitionsWithIndex(by_partition)
-    while groups > 1:
+    sums, groups = partials.mapPartitionsWithIndex(by_partition), partitions
+    while True:
         groups = math.ceil(groups / fan_in)
         coarser = sums.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
         sums = coarser.reduceByKey(add, min(partitions, groups * key_count), lambda key: key[1] * key_count + key[0])
-    return sums.map(lambda pair: (pair[0][0], pair[1]))
+        if groups == 1:
+            return sums.map(lambda pair: (pair[0][0], pair[1]))
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -1,9 +1,12 @@
 """The queries that fit full-size tree models. Those on the same films share one boosted model."""
 
+from functools import cache, partial
+
 import numpy as np
 import pytest
 
 from reelcast.features.tables import FEATURES
+from reelcast.operators.tasks import run_concurrently
 from reelcast.queries import models, scenarios
 from tests.comparing import run_sql, stated_result
 
@@ -23,9 +26,13 @@ def scorable(data_dir):
     return set(run_sql("SELECT scenario_id FROM scenarios WHERE budget > 0", data_dir)["scenario_id"].to_pylist())
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def result_of(spark, data_dir):
-    return lambda query: query(spark, str(data_dir)).toPandas()
+    """Each query's result. The two different boosted models are fitted side by side, as each leaves cores idle."""
+    result = cache(lambda query: query(spark, str(data_dir)).toPandas())
+    fitting = models.boosted_trees_predictions, scenarios.documents_to_forecasts
+    run_concurrently(spark, [partial(result, query) for query in fitting])
+    return result
 
 
 @pytest.mark.parametrize("query", [models.random_forest_predictions, models.boosted_trees_predictions])
