@@ -97,7 +97,8 @@ class _Page:
     def end_block(self) -> None:
         if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip():
             inner = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars, inner.block_tag, inner.parent, inner.zone, inner.in_article))
+            block = Block(text, self._link_chars, inner.block_tag, inner.parent, inner.zone, inner.in_article)
+            self.blocks.append(block)
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, source: str, number: int) -> None:
