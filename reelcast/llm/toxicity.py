@@ -2,7 +2,8 @@
 
 Every word runs through a Levenshtein automaton over the lexicon's trie. A hit weighs what its term
 weighs at that edit distance, times a factor for the window of words around it: little if the term is
-quoted or talked about, more if it is aimed at someone. A logistic curve turns the sum into a score.
+quoted or talked about, more if it is aimed at someone. Hits that stand close together add up, and a
+logistic curve turns the sum of the text's worst passage into a score.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from reelcast.llm.levenshtein import LexiconAutomaton
 from reelcast.llm.texts import PackedTexts, Words, byte_set, map_texts
 
 THRESHOLD = 0.3
+HALF_LIFE = 200.0
 
 # English, German, French and Spanish words that introduce reported speech, and that address a person.
 REPORTING_WORDS = """
@@ -75,7 +77,7 @@ class ToxicityModel:
 
     ``terms`` maps lower-case terms and stems (``stem*``), strongest first, to their weights at 0, 1 and 2
     edits. ``ordinary`` holds words that resemble a term but are harmless. The log odds of a text are
-    ``bias + slope * ln(1 + evidence)``.
+    ``bias + slope * ln(1 + evidence)``, where a hit counts half as much ``half_life`` words later.
     """
 
     terms: Mapping[str, Sequence[float]]
@@ -83,6 +85,7 @@ class ToxicityModel:
     context: ContextRules = ContextRules()
     bias: float = -4.0
     slope: float = 3.0
+    half_life: float = HALF_LIFE
 
     @cached_property
     def automaton(self) -> LexiconAutomaton:
@@ -107,6 +110,22 @@ class ToxicityModel:
         bounds = np.searchsorted(found, words.offsets).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _HIT.names))
 
+    def evidence(self, hits: Column) -> Column:
+        """The peak of a running sum of the hits' weights in their contexts, which fades with every word.
+
+        Stray hits thus never add up in a long text, and no amount of clean text hides an abusive passage.
+        """
+
+        def state(position: Column, level: Column, peak: Column) -> Column:
+            return F.struct(position.cast("long").alias("position"), level.alias("level"), peak.alias("peak"))
+
+        def add(so_far: Column, hit: Column) -> Column:
+            faded = so_far["level"] * F.pow(0.5, (hit["position"] - so_far["position"]) / self.half_life)
+            level = faded + hit["weight"] * hit["context"]
+            return state(hit["position"], level, F.greatest(so_far["peak"], level))
+
+        return F.aggregate(hits, state(F.lit(0), F.lit(0.0), F.lit(0.0)), add)["peak"]
+
     def _context_factor(self, packed: PackedTexts, words: Words, text: int, word: int) -> float:
         left, right = word - self.context.window - 1, word + self.context.window + 1
         start = words.starts[left] + words.lengths[left] if left >= words.offsets[text] else packed.offsets[text]
@@ -127,11 +146,6 @@ def split_words(texts: pa.Array) -> tuple[PackedTexts, Words]:
     return packed, packed.words(in_word)
 
 
-def evidence(hits: Column) -> Column:
-    """The sum of the hits' weights in their contexts."""
-    return F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit["weight"] * hit["context"])
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for the whole ``text``, and the ``hits`` that it rests on.
 
@@ -143,7 +157,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     hits = map_texts(spark, F.make_valid_utf8("text"), lambda texts: shared.value.hits(texts), T.ArrayType(_HIT))
-    log_odds = model.bias + model.slope * F.log1p(evidence(F.col("hits")))
+    log_odds = model.bias + model.slope * F.log1p(model.evidence(F.col("hits")))
     return docs.withColumn("hits", hits).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from reelcast.llm.levenshtein import WILDCARD, LexiconAutomaton
 from reelcast.llm.texts import map_texts, slices
-from reelcast.llm.toxicity import ContextRules, ToxicityModel, evidence, score_toxicity, split_words
+from reelcast.llm.toxicity import HALF_LIFE, ContextRules, ToxicityModel, score_toxicity, split_words
 from reelcast.operators.tasks import ship_package
 from reelcast.sources.workspace import Scratch
 
@@ -42,7 +42,7 @@ class LexiconSettings:
     of standing in a toxic text. Words with several toxic uses and at least ``min_belief`` of being such
     are kept, at most the ``max_terms`` strongest. Where the labels say nothing else, a word one or two
     edits from a term has ``variant_trust`` of its weight; the ``max_ordinary`` commonest harmless
-    look-alikes have none.
+    look-alikes have none. ``context`` and ``half_life`` are handed to the model.
     """
 
     expected_terms: int = 100
@@ -52,6 +52,7 @@ class LexiconSettings:
     max_terms: int = 20_000
     max_ordinary: int = 200_000
     context: ContextRules = ContextRules()
+    half_life: float = HALF_LIFE
 
 
 def fit_toxicity_model(labelled: DataFrame, settings: LexiconSettings = LexiconSettings()) -> ToxicityModel:
@@ -151,12 +152,13 @@ def _lexicon(
         trust[term, distance] = max(trust[term, distance] + toxic - toxic_share * seen, 0) / (seen + 1)
     ordinary = variants.where(~is_toxic).orderBy(F.desc("clean"), "word").limit(settings.max_ordinary)
     weights = {term: tuple((strength * shares).tolist()) for (term, strength), shares in zip(strengths.items(), trust)}
-    return ToxicityModel(weights, frozenset(row.word for row in ordinary.select("word").collect()), settings.context)
+    harmless = frozenset(row.word for row in ordinary.select("word").collect())
+    return ToxicityModel(weights, harmless, settings.context, half_life=settings.half_life)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve by logistic regression on a histogram of the evidence, with a pull to the default curve."""
-    level = F.round(F.log1p(evidence(F.col("hits"))), 2).alias("level")
+    level = F.round(F.log1p(model.evidence(F.col("hits"))), 2).alias("level")
     histogram = score_toxicity(examples, model).groupBy(level).agg(F.count("*"), F.count_if("toxic"))
     levels, documents, toxic = np.array(sorted(histogram.collect()), float).T
     inputs, default = np.stack([np.ones_like(levels), levels]), np.array([model.bias, model.slope])

@@ -66,6 +66,14 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert flagged(spark, MODEL, expected) == expected
 
 
+def test_stray_hits_do_not_add_up_and_clean_text_hides_no_abuse(spark):
+    mild, clean = ToxicityModel({"dolt": (1, 0, 0)}), "fine " * 2000
+    texts = [f"{clean} dolt " * 50, f"{clean * 25} dolt, dolt and dolt {clean * 25}", "dolt, dolt and dolt"]
+    rows = score_toxicity(documents(spark, list(enumerate(texts))), mild).orderBy("doc_id").select("score").collect()
+    scattered, buried, alone = (row.score for row in rows)
+    assert scattered < THRESHOLD <= buried == alone
+
+
 def test_hits_explain_the_score(spark):
     (row,) = score_toxicity(documents(spark, [(1, "well, you Nitwitt")]), MODEL).collect()
     assert row.hits == [(2, "nitwitt", "nitwit", 1, 4.0, MODEL.context.addressed)]
