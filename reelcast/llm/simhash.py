@@ -6,6 +6,7 @@ distance of their fingerprints. Every point visits the cells within half the all
 range of each other therefore meet in some cell, where their fingerprints are compared exactly.
 
 Only distinct fingerprints enter the grid, so a group of copies counts as one point however large it is.
+A cell that very many distinct fingerprints visit is split into rooms of bounded size without losing a link.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from xxhash import xxh64_intdigest
 from reelcast.llm.components import connected_components, local_roots
 from reelcast.llm.rows import elect, kept_documents, row_key
 from reelcast.llm.texts import map_texts
-from reelcast.operators.joins import lookup
+from reelcast.operators.joins import lookup, measured_join
 from reelcast.operators.tasks import ship_package
-from reelcast.sources.workspace import Scratch
+from reelcast.sources.workspace import Scratch, materialize
 
 _BITS = 64
 _HASH_SEED = 42
@@ -39,12 +40,14 @@ class SimHashSettings:
 
     ``segments`` never changes a result. With 32, two unrelated fingerprints meet with a chance below 1e-10
     at distance 2, and each visits about 49 cells. Visits grow steeply with the distance, so choose fewer
-    segments for distances above 2.
+    segments for distances above 2. Nor does ``crowd`` change a result: where more fingerprints than that
+    share a point, the cells that they visit are split.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     segments: int = 32
+    crowd: int = 256
 
     def __post_init__(self) -> None:
         if self.segments not in (2, 4, 8, 16, 32):
@@ -102,15 +105,40 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     A task returns a spanning forest of the close pairs it finds instead of the pairs themselves.
     """
     ship_package(prints.sparkSession)
+    by_cell = grid_visits(prints, settings).repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    return by_cell.mapInArrow(lambda batches: _verify(batches, settings.max_distance), "left long, right long")
+
+
+def grid_visits(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``cell``, or room of a crowded one, where it may meet a close one."""
     width = _BITS // settings.segments
     strides = [(width + 1) ** segment for segment in range(settings.segments)]
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        for step in range(math.ceil(settings.max_distance / 2)):
+            rows = _with_adjacent_cells(rows, width, strides)
+            rows = rows.distinct() if step else rows
+        return rows
+
     own_cell = _grid_cell(F.col("fingerprint"), width, strides)
-    visits = prints.select("fingerprint").distinct().withColumn("cell", own_cell)
-    for step in range(math.ceil(settings.max_distance / 2)):
-        visits = _with_adjacent_cells(visits, width, strides)
-        visits = visits.distinct() if step else visits
-    by_cell = visits.repartition("cell").sortWithinPartitions("cell", "fingerprint")
-    return by_cell.mapInArrow(lambda batches: _verify(batches, settings.max_distance), "left long, right long")
+    points = prints.select("fingerprint").distinct().withColumn("cell", own_cell)
+    crowds = points.groupBy("cell").count().where(F.col("count") > settings.crowd).select("cell")
+    crowded = materialize(within_reach(crowds).distinct().withColumn("is_crowded", F.lit(True)), "crowded-cells")
+    visits = measured_join(within_reach(points), crowded, ["cell"], spread_by=["fingerprint"])
+    places = F.when(F.col("is_crowded"), _rooms(settings.max_distance)).otherwise(F.array("cell"))
+    return visits.select("fingerprint", F.explode(places).alias("cell"))
+
+
+def _rooms(max_distance: int) -> Column:
+    """The rooms that a visitor of a crowded cell enters: one for each way to blank ``max_distance`` bytes.
+
+    Close fingerprints differ in no more bytes than that, so they share a room. Those in a room agree in all
+    other bytes, which at distance 2 leaves at most 65,536 of them, and 2,304 on a grid of 32 segments.
+    """
+    blanked = combinations(range(8), min(max_distance, 8))
+    masks = (bytes(0 if place in places else 255 for place in range(8)) for places in blanked)
+    rests = (F.col("fingerprint").bitwiseAND(int.from_bytes(mask, "little", signed=True)) for mask in masks)
+    return F.array(*(F.xxhash64("cell", F.lit(way), rest) for way, rest in enumerate(rests)))
 
 
 def _grid_cell(bits: Column, width: int, strides: list[int]) -> Column:
@@ -124,7 +152,7 @@ def _with_adjacent_cells(visits: DataFrame, width: int, strides: list[int]) -> D
     moves = F.array(*(F.lit(move).cast("long") for move in [0, *strides, *(-stride for stride in strides)]))
     new_count = F.expr(f"cell div greatest(abs(move), 1) % {width + 1} + sign(move)")
     moved = visits.withColumn("move", F.explode(moves)).where(new_count.between(0, width))
-    return moved.select("fingerprint", (F.col("cell") + F.col("move")).alias("cell"))
+    return moved.withColumn("cell", F.col("cell") + F.col("move")).drop("move")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelcast.llm.components import connected_components
-from reelcast.llm.simhash import SimHashSettings, drop_near_duplicates, fingerprint, link_fingerprints, near_duplicates
+from reelcast.llm.simhash import (
+    SimHashSettings,
+    drop_near_duplicates,
+    fingerprint,
+    grid_visits,
+    link_fingerprints,
+    near_duplicates,
+)
 from reelcast.sources.tables import small_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
@@ -55,6 +62,21 @@ def test_the_grid_loses_and_invents_no_link(spark, distance, segments):
     assert groups_of(links.collect()) == groups_of(close_pairs(set(prints), distance))
 
 
+def test_a_crowded_cell_is_split_and_keeps_its_links(spark):
+    draw = random.Random(5)
+    # With one bit set in every segment, all of these lie on the same point of the grid.
+    crowd = [sum(1 << 2 * part + (part > 15 and draw.randrange(2)) for part in range(32)) for _ in range(1200)]
+    nearby = [draw.choice(crowd) ^ 1 << draw.randrange(64) ^ draw.randrange(2) << 62 for _ in range(300)]
+    prints = set(map(signed, crowd + nearby))
+    table = small_table(spark, [(bits,) for bits in prints], "fingerprint long")
+
+    def fullest_cell(settings):
+        return grid_visits(table, settings).groupBy("cell").count().agg(F.max("count")).first()[0]
+
+    assert fullest_cell(SimHashSettings()) < 50 and fullest_cell(SimHashSettings(crowd=len(prints))) > 1100
+    assert groups_of(link_fingerprints(table).distinct().collect()) == groups_of(close_pairs(prints, 2))
+
+
 def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark):
     links = [(node, node + 1) for node in range(200)] + [(node, 999) for node in range(500, 600)] + [(-1, -2)] * 2
     labels = dict(connected_components(small_table(spark, links, "left long, right long"), links_at_once=24).collect())
