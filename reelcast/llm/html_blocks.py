@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -21,12 +22,25 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice notification pager
+    pagination popup promo recommended related replies reply respond share sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 # Names such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
+# Names such as "post-header" mean the head of the article, not that of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# English, German, French and Spanish headings over reader comments, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -40,7 +54,10 @@ _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
 
 
 class Block(NamedTuple):
-    """A block's text, how much of it is in links, its element, the number of that one's parent, and its place."""
+    """A block's text, how much of it is in links, its element, the number of that one's parent, and its place.
+
+    ``in_article`` holds in any article or main element; ``article`` numbers the innermost article, or is 0.
+    """
 
     text: str
     link_chars: int
@@ -48,6 +65,7 @@ class Block(NamedTuple):
     parent: int
     zone: int
     in_article: bool
+    article: int
 
 
 class _Element(NamedTuple):
@@ -59,6 +77,7 @@ class _Element(NamedTuple):
     parent: int = 0
     zone: int = CONTENT
     in_article: bool = False
+    article: int = 0
     is_link: bool = False
     is_unseen: bool = False
 
@@ -75,7 +94,17 @@ def split_blocks(html: str) -> list[Block]:
             page.open(markup["tag"].lower(), markup["attributes"], position)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return list(_mark_comments(page.blocks))
+
+
+def _mark_comments(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Make furniture of a subheading such as "3 comments" and of all up to the next heading of its rank or above."""
+    opened_by = ""
+    for block in blocks:
+        if block.tag in HEADINGS and block.tag <= (opened_by or "h6"):
+            opens = block.zone == CONTENT and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
+            opened_by = block.tag if opens else ""
+        yield block._replace(zone=FURNITURE) if opened_by else block
 
 
 class _Page:
@@ -97,8 +126,8 @@ class _Page:
     def end_block(self) -> None:
         if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip():
             inner = self._open[-1]
-            block = Block(text, self._link_chars, inner.block_tag, inner.parent, inner.zone, inner.in_article)
-            self.blocks.append(block)
+            place = inner.zone, inner.in_article, inner.article
+            self.blocks.append(Block(text, self._link_chars, inner.block_tag, inner.parent, *place))
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, source: str, number: int) -> None:
@@ -114,12 +143,14 @@ class _Page:
         outer = self._open[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         zone = _zone(tag, attributes, number, outer)
-        in_article = outer.in_article or not {tag, attributes.get("role")}.isdisjoint({"article", "main"})
+        kinds = tag, attributes.get("role")
+        in_article = outer.in_article or "article" in kinds or "main" in kinds
+        article = number if "article" in kinds else outer.article
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         is_unseen = outer.is_unseen or is_hidden or tag in _UNSEEN
         if tag in _BLOCKS:
-            element = _Element(tag, tag, number, outer.block, zone, in_article, is_link, is_unseen)
+            element = _Element(tag, tag, number, outer.block, zone, in_article, article, is_link, is_unseen)
         else:
             element = outer._replace(tag=tag, is_link=is_link, is_unseen=is_unseen or zone != outer.zone)
         self._open.append(element)
@@ -143,8 +174,8 @@ def _zone(tag: str, attributes: dict[str, str], number: int, outer: _Element) ->
         return FURNITURE
     words = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
+        parts = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()))
         if _DESCRIPTIVE_WORDS.isdisjoint(parts):
-            words.update(parts)
+            words |= parts - {"header"} if parts & _ARTICLE_WORDS else parts
     looks_like_furniture = tag == "form" or (tag not in ("html", "body") and (words & _FURNITURE_WORDS) - harmless)
     return number if looks_like_furniture else outer.zone

@@ -8,7 +8,7 @@ Python only cuts pages into blocks; the rules are array expressions and need no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelcast.llm.html_blocks import CONTENT, FURNITURE, split_blocks
+from reelcast.llm.html_blocks import CONTENT, FURNITURE, HEADINGS, split_blocks
 from reelcast.llm.texts import map_texts
 
 # The commonest function words of English, German, French and Spanish.
@@ -32,7 +32,7 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-_BLOCKS = "array<struct<text: string, link_chars: long, tag: string, parent: long, zone: long, in_article: boolean>>"
+_BLOCK = "text string, link_chars long, tag string, parent long, zone long, in_article boolean, article long"
 _GOOD, _NEAR_GOOD, _SHORT, _BAD = "good", "near_good", "short", "bad"
 
 
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     goes, and nothing is cut for length. Each row is judged on its own, so null ids and repeated rows need
     no care. A column named ``text`` is replaced and all others kept. An empty table gives no rows.
     """
-    spark, schema = pages.sparkSession, T.DataType.fromDDL(_BLOCKS)
+    spark, schema = pages.sparkSession, T.ArrayType(T.StructType.fromDDL(_BLOCK))
     arrow_type = to_arrow_type(schema)
 
     def blocks_of(htmls: pa.Array) -> pa.Array:
@@ -65,13 +65,13 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     split = map_texts(spark, F.make_valid_utf8("html"), blocks_of, schema)
     labelled = F.transform("text", lambda block: block.withField("label", _own_label(block, rules)))
     pages = pages.withColumn("text", split).withColumn("text", labelled)
-    for step in (_without_furniture, _within_article, _with_some_good, _accepted_text):
+    for step in (_without_furniture, _titled_articles, _within_article, _with_some_good, _accepted_text):
         pages = pages.withColumn("text", step(F.col("text")))
     return pages
 
 
 def _is_heading(block: Column) -> Column:
-    return block["tag"].isin("h1", "h2", "h3", "h4", "h5", "h6")
+    return block["tag"].isin(*HEADINGS)
 
 
 def _in_article(block: Column) -> Column:
@@ -103,7 +103,19 @@ def _without_furniture(blocks: Column) -> Column:
     good_zones = F.filter(blocks, _is_good)["zone"]
     titled_zones = F.filter(blocks, lambda block: (block["tag"] == "h1") & (block["zone"] != FURNITURE))["zone"]
     wrapper = F.when(~F.array_contains(good_zones, CONTENT), F.get(F.array_intersect(titled_zones, good_zones), 0))
-    return F.transform(F.array(wrapper), lambda zone: F.filter(blocks, lambda one: one["zone"].isin(CONTENT, zone)))[0]
+    return _filter_by(blocks, wrapper, lambda block, zone: block["zone"].isin(CONTENT, zone))
+
+
+def _titled_articles(blocks: Column) -> Column:
+    """Only the articles with a title and good text, if any. Others, beside or within them, are teasers or comments."""
+    titled = F.filter(blocks, lambda block: (block["tag"] == "h1") & (block["article"] > 0))["article"]
+    leading = F.array_intersect(titled, F.filter(blocks, _is_good)["article"])
+    return _filter_by(blocks, leading, lambda one, some: (F.size(some) == 0) | F.array_contains(some, one["article"]))
+
+
+def _filter_by(blocks: Column, fact: Column, keep: Callable[[Column, Column], Column]) -> Column:
+    """The blocks that ``keep`` accepts given a ``fact`` about the page, which is computed once, not per block."""
+    return F.transform(F.array(fact), lambda known: F.filter(blocks, lambda block: keep(block, known)))[0]
 
 
 def _within_article(blocks: Column) -> Column:

@@ -39,6 +39,25 @@ PAGES = {
         f"<form><div class=sidebar-left><h1>Title</h1><p>{ONE}<div class=comments>{OTHER}</div></div>Send</form>",
         ["Title", ONE],
     ),
+    "comments and teasers as unnamed articles": (
+        f"""<main><p>{OTHER}<article><h1>Title</h1><p>{ONE}<article><p>{OTHER}</article><p>{TWO}</article>
+        <article><h2>Next</h2><p>{OTHER}</article></main>""",
+        ["Title", ONE, TWO],
+    ),
+    "title above its articles": (
+        f"<main><h1>Title</h1><article><p>{ONE}</article><article><p>{TWO}</article></main>",
+        ["Title", ONE, TWO],
+    ),
+    "comments under a heading": (
+        f"<h1>Title</h1><p>{ONE}<h2>2 Comments</h2><h4>Ann</h4><p>{OTHER}<h4>Bo</h4><p>{OTHER}<h2>More</h2><p>{TWO}",
+        ["Title", ONE, "More", TWO],
+    ),
+    "an article about comments": (f"<aside><h2>Comments</h2></aside><h1>Comments</h1><p>{ONE}", ["Comments", ONE]),
+    "header of a post": (
+        f"""<div class=site-header><h1>Site</h1></div><div class=post-header><h1>Title</h1></div><p>{ONE}
+        <p style="VISIBILITY: hidden">{OTHER}<div role=dialog>{OTHER}</div>""",
+        ["Title", ONE],
+    ),
     "very long": ("<article>" + f"<div><p>{ONE}" * 5000, [ONE] * 5000),
     "null": (None, []),
     "empty": ("", []),
