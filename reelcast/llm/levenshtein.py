@@ -9,6 +9,7 @@ import numpy as np
 from reelcast.llm.arrays import offsets_of
 
 # The trie nodes that the characters read so far can reach, each with the fewest edits it takes.
+# ``~node`` is half-way through a swap: the node's letter was read early, and its parent's is still owed.
 _State = frozenset[tuple[int, int]]
 
 WILDCARD = "*"
@@ -27,6 +28,7 @@ def allowed_edits(term: str) -> int:
 class LexiconAutomaton:
     """The intersection of a Levenshtein automaton with the trie of some terms.
 
+    An edit adds, omits or replaces a character, or swaps two neighbours.
     A term that ends in ``*`` is a stem, and stands for all longer words that begin with it.
 
     The automaton is made deterministic on demand: a transition is worked out when a word first needs it,
@@ -40,6 +42,7 @@ class LexiconAutomaton:
         self._alphabet = np.array([*map(ord, characters), np.iinfo(np.uint32).max], np.uint32)
         self._children: list[dict[int, int]] = [{}]
         self._edits_below = [0]
+        self._owed: dict[int, int] = {}
         self._ends: dict[int, tuple[int, int]] = {}
         # After a stem, every letter leads to a node of its own that no letter leaves.
         self._endings: dict[int, int] = {}
@@ -47,6 +50,7 @@ class LexiconAutomaton:
             path = [0]
             for character in term.removesuffix(WILDCARD):
                 path.append(self._node(self._children[path[-1]], letters[character]))
+            self._owed.update(zip(path[2:], map(letters.get, term)))
             if term.endswith(WILDCARD):
                 path.append(self._node(self._endings, path[-1]))
                 self._endings[path[-1]] = path[-1]
@@ -95,13 +99,20 @@ class LexiconAutomaton:
         return state
 
     def _step(self, source: int, letter: int) -> _State:
-        """The letter is surplus, or stands rightly or wrongly for a term's next letter."""
+        """The letter is surplus, stands rightly or wrongly for a term's next letter, or is one half of a swap."""
         options = []
         for node, edits in self._states[source]:
+            if node < 0:
+                if self._owed[~node] == letter:
+                    options.append((~node, edits))
+                continue
             options.append((node, edits + 1))
             if node in self._endings:
                 options.append((self._endings[node], edits))
-            options.extend((child, edits + (label != letter)) for label, child in self._children[node].items())
+            for label, child in self._children[node].items():
+                options.append((child, edits + (label != letter)))
+                if letter in self._children[child]:
+                    options.append((~self._children[child][letter], edits + 1))
         return self._closure(options)
 
     def _closure(self, options: list[tuple[int, int]]) -> _State:
@@ -109,9 +120,9 @@ class LexiconAutomaton:
         best: dict[int, int] = {}
         while options:
             node, edits = options.pop()
-            if edits < best.get(node, self._edits_below[node] + 1):
+            if edits < best.get(node, self._edits_below[max(node, ~node)] + 1):
                 best[node] = edits
-                if edits < self._edits_below[node]:
+                if node >= 0 and edits < self._edits_below[node]:
                     options.extend((child, edits + 1) for child in self._children[node].values())
         return frozenset(best.items())
 

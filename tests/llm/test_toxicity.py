@@ -16,11 +16,13 @@ LABELLED = "text string, toxic int"
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
+    previous = row = list(range(len(other) + 1))
     for count, letter in enumerate(one, start=1):
-        previous, row = row, [count]
+        earlier, previous, row = previous, row, [count]
         for place, wanted in enumerate(other):
             row.append(min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (letter != wanted)))
+            if count > 1 and place and (one[count - 2], letter) == (wanted, other[place - 1]):
+                row[-1] = min(row[-1], earlier[place - 1] + 1)
     return row[-1]
 
 
@@ -54,6 +56,7 @@ def test_misspellings_count_and_quotations_do_not(spark):
         "What a NITWIT.": True,
         "such a n1twit": True,
         "n!twit…": True,
+        "a real niwtit": True,
         "blokhed🎬": True,
         '"Fine" was all, nitwit, and "bye"': True,
         "it's that nitwit's fault, isn't it": True,
