@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.operators.joins import measured_join
+from reelcast.operators.joins import lookup, measured_join
 from reelcast.sources.workspace import materialize
 
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -70,7 +70,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
     frequencies = url_tokens.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    counted = options.distinct().join(frequencies, "token", "left")
+    # All rules have the catch-all token, and most share a few others such as "com".
+    counted = lookup(options.distinct(), frequencies, ["token"], spread_by=["rule"])
     return counted.groupBy("rule", "verdict", "pattern").agg(F.min(rarity)["token"].alias("token"))
 
 

@@ -52,6 +52,13 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert filed.items() >= {"net/": "net", "example.net/en/": "en", "example.com/de": "com", "*/*ads*": ""}.items()
 
 
+def test_rules_that_share_a_token_are_not_sent_to_one_task(spark, capsys, no_automatic_broadcast):
+    tokens = small_table(spark, [("net",)], "token string")
+    index_rules(small_table(spark, RULES, RULE_SCHEMA), tokens).explain("formatted")
+    keys = re.findall(r"\) Exchange\n.*pattern#.*\n.*hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert keys and not any(re.fullmatch(r"token#\d+", key) for key in keys)
+
+
 def test_empty_tables(spark):
     rules, pages = small_table(spark, RULES, RULE_SCHEMA), small_table(spark, [("http://a.net/",)], "url string")
     assert judge_urls(pages.limit(0), rules).isEmpty()
