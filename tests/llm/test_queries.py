@@ -41,13 +41,14 @@ def small(data_root):
     [
         (queries.url_verdicts, statements.URL_VERDICTS),
         (queries.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS),
+        (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
     ],
-    ids=["url_verdicts", "exact_duplicate_groups"],
+    ids=["url_verdicts", "exact_duplicate_groups", "benchmark_contamination"],
 )
 def test_queries_match_their_sql(spark, data_root, query, sql):
     data_dir = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.01"
     with duckdb.connect() as database:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark"):
             database.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
         assert_same_rows(query(spark, str(data_dir)), pa.table(database.sql(sql)))
 
