@@ -19,6 +19,7 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -51,6 +52,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
+# Eight significant digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -84,12 +87,13 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The blocks of visible text in page order, with character references decoded and white space collapsed."""
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
         if markup["end"]:
-            page.close(markup["tag"].lower())
+            page.end_tag(markup["tag"].lower())
         elif markup["tag"]:
             page.open(markup["tag"].lower(), markup["attributes"], position)
     page.add_text(html[position:])
@@ -119,7 +123,7 @@ class _Page:
 
     def add_text(self, source: str) -> None:
         if source and not self._open[-1].is_unseen:
-            self._pieces.append(unescape(source))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             if self._open[-1].is_link:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
 
@@ -156,6 +160,17 @@ class _Page:
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def end_tag(self, tag: str) -> None:
+        """Read an end tag as browsers do, which forgive ``</br>``, a lone ``</p>`` and overlapping formatting."""
+        inner = self._open[-1]
+        overlaps_block = tag in _FORMATTING and inner.tag in _BLOCKS and not inner.is_unseen
+        if tag == "br":
+            self.add_text(" ")
+        elif tag == "p" and not self._open_tags[tag]:
+            self.end_block()
+        elif not overlaps_block:
+            self.close(tag)
+
     def close(self, tag: str) -> None:
         """Close the innermost such element and all within it. A stray end tag does nothing."""
         while self._open_tags[tag]:

@@ -73,6 +73,10 @@ PAGES = {
         ("text<a href='cut off", ["text"]),
         ("text<!-- never closed <p>more", ["text"]),
         pytest.param("<a b='" * 20_000 + "<" * 20_000, [], id="endless tag"),
+        pytest.param(f"&#{'1' * 5000};&#{'0' * 5000}65;&#128512;", ["�A😀"], id="endless numbers"),
+        ("\N{BYTE ORDER MARK}<p>one", ["one"]),
+        ("one</br>two</p>three", ["one two", "three"]),
+        ("<font><p>one</font> two</p><span hidden><p>no</span>three", ["one two", "three"]),
     ],
 )
 def test_blocks_of_careless_markup(html, texts):
