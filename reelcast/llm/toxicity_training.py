@@ -12,6 +12,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcast.llm.arrays import starts_run
 from reelcast.llm.levenshtein import WILDCARD, LexiconAutomaton
 from reelcast.llm.texts import map_texts, slices
 from reelcast.llm.toxicity import HALF_LIFE, ContextRules, ToxicityModel, score_toxicity, split_words
 from reelcast.operators.tasks import ship_package
+from reelcast.session import shuffle_partitions
 from reelcast.sources.workspace import Scratch
 
 _CLASSES = "clean", "toxic"
-_SKETCH_BITS = 64
+_PACKED_SCHEMA = "bucket long, toxic boolean, contexts string"
+_BUCKETS_PER_TASK = 8
 _STEM_LENGTHS = list(range(4, 11))
 _MIN_STEM_FORMS = 4
 _NEWTON_STEPS = 100
@@ -77,35 +81,46 @@ def fit_toxicity_model(labelled: DataFrame, settings: LexiconSettings = LexiconS
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
-    """Per word, its ``clean`` and ``toxic`` uses: distinct contexts by linear counting, or else occurrences."""
+    """Per word, its ``clean`` and ``toxic`` uses: the exact number of distinct pairs of neighbours in such texts."""
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(examples.sparkSession)
+    packed = examples.mapInArrow(partial(_packed_contexts, buckets=buckets), _PACKED_SCHEMA)
+    context = F.explode(F.split("contexts", "\n")).alias("context")
+    # Equal contexts share a bucket, so they are unpacked and compared without a second shuffle.
+    distinct = packed.repartition("bucket").select("bucket", "toxic", context).distinct()
+    by_word = distinct.groupBy(F.substring_index("context", " ", 1).alias("word"))
+    return by_word.agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
 
-    def uses(kind: str) -> Column:
-        unseen = 1 - F.bit_count(F.bit_or(f"{kind}_contexts")) / _SKETCH_BITS
-        return F.least(F.sum(kind), F.round(-_SKETCH_BITS * F.log(unseen)).cast("long")).alias(kind)
 
-    schema = "word string, clean long, toxic long, clean_contexts long, toxic_contexts long"
-    return examples.mapInArrow(_count_words, schema).groupBy("word").agg(*map(uses, _CLASSES))
+def _packed_contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The distinct contexts of each slice of texts as lines of "word left right", in one row per bucket and label.
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and class, the occurrences and a sketch with one bit set for each pair of neighbours."""
+    A row per context would multiply the bytes to shuffle. The bucket is a hash of all three words, which
+    spreads a common word over all tasks. Beyond either end of a text, the neighbour is empty.
+    """
     for batch in batches:
         for part in slices(batch["text"]):
             words = split_words(batch["text"][part])[1]
+            if not len(words.values):
+                continue
             encoded = words.values.dictionary_encode()
-            word = encoded.indices.to_numpy()
+            vocabulary = pa.concat_arrays([pa.array([b""]), encoded.dictionary])
+            word = encoded.indices.to_numpy() + 1
             text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+            in_same_text = text[1:] == text[:-1]
+            left, right = np.append(0, word[:-1] * in_same_text), np.append(word[1:] * in_same_text, 0)
             label = batch["toxic"][part].cast(pa.int64()).to_numpy()[text]
-            hashes = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(False)), np.int64)[word]
-            context, in_same_text = np.zeros_like(hashes), text[1:] == text[:-1]
-            context[1:] += hashes[:-1] * in_same_text
-            context[:-1] += hashes[1:] // _SKETCH_BITS * in_same_text
-
-            counts, sketches = np.zeros((2, len(_CLASSES), len(encoded.dictionary)), np.int64)
-            np.add.at(counts, (label, word), 1)
-            np.bitwise_or.at(sketches, (label, word), 1 << context % _SKETCH_BITS)
-            names = ["word", *_CLASSES, *(f"{kind}_contexts" for kind in _CLASSES)]
-            yield pa.record_batch([encoded.dictionary.cast(pa.string()), *counts, *sketches], names)
+            hashes = np.fromiter(map(zlib.crc32, vocabulary.to_numpy(False)), np.int64)
+            bucket = (hashes[word] + (hashes[left] >> 1) + (hashes[right] >> 2)) % buckets
+
+            uses = pa.table({"group": 2 * bucket + label, "word": word, "left": left, "right": right})
+            uses = uses.group_by(uses.column_names, use_threads=False).aggregate([])
+            # Lines with the same beginning compress better side by side.
+            uses = uses.take(np.argsort(uses["group"].to_numpy() * len(vocabulary) + uses["word"].to_numpy()))
+            group, *members = (column.to_numpy() for column in uses.columns)
+            lines = pc.binary_join_element_wise(*map(vocabulary.cast(pa.string()).take, members), " ")
+            starts = np.flatnonzero(starts_run(group))
+            contexts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(group)), lines), "\n")
+            yield pa.record_batch({"bucket": group[starts] // 2, "toxic": group[starts] % 2 == 1, "contexts": contexts})
 
 
 def _stem_uses(uses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from reelcast.llm import levenshtein
 from reelcast.llm.levenshtein import LexiconAutomaton, allowed_edits
 from reelcast.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
-from reelcast.llm.toxicity_training import fit_toxicity_model
+from reelcast.llm.toxicity_training import _word_uses, fit_toxicity_model
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 MODEL = ToxicityModel({"nitwit": (6, 4, 0), "blockhead": (6, 4, 3)}, ordinary=frozenset({"blockheat"}))
@@ -93,6 +93,34 @@ def test_training_finds_the_terms_but_not_the_other_words_of_a_copied_text(spark
     assert flagged(spark, model, expected) == expected
 
 
+def test_copies_of_a_toxic_text_with_common_words_do_not_change_the_lexicon(spark):
+    draw, common = random.Random(14), ["the", "teapot", "is"]
+
+    def text(insult=""):
+        return " ".join(f"{prose(draw, 2)} {word} {prose(draw, 2)}" for word in [*common, insult])
+
+    rows = [(text(), 0) for _ in range(5400)] + [(text(draw.choice(["grumbolt", "snörkel"])), 1) for _ in range(600)]
+    copied = ("the teapot is " * 60 + "grumbolt", 1)
+    once, often = (fit_toxicity_model(documents(spark, rows + [copied] * copies, LABELLED)) for copies in (1, 3000))
+    assert set(often.terms) == {"grumbolt", "snörkel"} and often.terms == once.terms
+    expected = {"a grumbolt": True, "a snörkel": True, "the teapot is": False}
+    assert flagged(spark, often, expected) == expected
+
+
+def test_uses_are_exactly_the_distinct_pairs_of_neighbours(spark):
+    draw = random.Random(15)
+    rows = [(prose(draw, draw.randrange(40), vocabulary=30), draw.random() < 0.4) for _ in range(2000)]
+    rows += rows[:500] + [(None, True), ("", False), ("söle", True), ("söle", False), ("a b", True), ("b a", True)]
+    contexts = set()
+    for text, toxic in rows:
+        words = [None, *(text or "").split(), None]
+        contexts |= {(word, toxic, left, right) for left, word, right in zip(words, words[1:], words[2:])}
+    uses = Counter(context[:2] for context in contexts)
+    found = bag(_word_uses(documents(spark, rows, "text string, toxic boolean").select("text", "toxic")))
+    assert found == Counter({(word, uses[word, False], uses[word, True]) for word, _ in uses})
+    assert max(uses.values()) > 400
+
+
 def test_forms_seen_once_each_teach_their_stem(spark):
     draw = random.Random(13)
     rows = [(prose(draw, 20), 0) for _ in range(200)] + [("zork", 0)]
