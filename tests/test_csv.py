@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast import schemas
 from reelcast.collection.csv_records import type_records
 from reelcast.features.tables import feature_columns
 from reelcast.plans import collect
+from reelcast.sources import csv_files
 from reelcast.sources.csv_files import publish_csv, read_csv, read_csv_records
 from reelcast.sources.outputs import read_output
 from reelcast.sources.tables import read_table
@@ -100,6 +102,44 @@ def test_ingest_from_a_folder_of_files_loses_nothing(spark, tmp_path, line_end):
     assert sorted(quarantine.select("csv_text", "status").collect()) == sorted(rejected)
 
 
+def test_one_large_file_is_assembled_by_many_tasks(spark, tmp_path):
+    texts = [record(id=str(number), title='"on\nthree\nlines"') for number in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *texts]))
+    settings = {"spark.sql.files.maxPartitionBytes": 10_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = sorted(read_csv_records(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [row.csv_text for row in rows] == texts
+    assert [row.record_id - rows[0].record_id for row in rows] == list(range(0, 3 * len(texts), 3))
+    assert max(Counter(row.task for row in rows).values()) < len(texts) / 2
+
+
+@pytest.mark.parametrize("max_chars", [12, csv_files.MAX_RECORD_CHARS])
+def test_records_do_not_depend_on_where_a_file_is_split(monkeypatch, max_chars):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_CHARS", max_chars)
+    draw = random.Random(12)
+    for _ in range(20_000):
+        lines = ["".join(draw.choices([*'"",,aa\r', '","'], k=draw.randrange(5))) for _ in range(12)]
+        starts = [0, *sorted(draw.sample(range(1, len(lines)), draw.randrange(len(lines))))]
+        splits = [lines[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        lent = csv_files._lent_lines([csv_files._summary(split, 3) for split in splits], 3)
+        pieces = [[] for _ in splits]
+        for place, (count, owner) in enumerate(lent):
+            for index, line in enumerate(splits[place]):
+                pieces[owner if index < count else place].append((starts[place] + index, line))
+        found = [entry for piece in pieces for entry in csv_files._records(iter(piece), 3)]
+        assert found == list(csv_files._records(enumerate(lines), 3))
+
+
+def test_an_empty_file_has_no_records(spark, tmp_path):
+    (tmp_path / "a.csv").touch()
+    assert read_csv_records(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER.replace('budget,revenue', 'revenue,budget')}\n{record()}\n")
     with pytest.raises(Exception, match="a.csv, line 1: the header should be"):
