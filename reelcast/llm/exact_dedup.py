@@ -23,7 +23,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _SORT_BUCKETS = 2**20
 _MAX_LEVELS = 32
 
-# Values that occur this often in a sample are named apart, up to a number that is safe to broadcast.
+# Values that occur this often in a sample are named apart, up to a number that every task can hold and search.
 _PROBE_SHARE = 1 / 64
 _FREQUENT_PROBES = 4
 _MAX_FREQUENT = 4096
@@ -88,6 +88,22 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
     return names.where("last > 0").groupBy("row_key", *halved).agg(pair.alias("value"))
 
 
+def _with_frequent_names(items: DataFrame, probes: DataFrame) -> DataFrame:
+    """Add the ``hash`` of each ``value``, and a negative ``name`` if the value is frequent among the ``probes``.
+
+    The hash finds a place in the bounded list of frequent values, which counts only if the contents are equal too.
+    """
+    counts = probes.groupBy("value").count().where(F.col("count") >= _FREQUENT_PROBES)
+    frequent = counts.orderBy(F.desc("count"), "value").limit(_MAX_FREQUENT)
+    values = frequent.agg(F.sort_array(F.collect_list("value")).alias("values"))
+    listed = values.select(F.struct("values", F.transform("values", lambda one: F.xxhash64(one)).alias("hashes")))
+
+    hashed = items.withColumn("hash", F.xxhash64("value"))
+    placed = hashed.withColumn("place", F.array_position(listed.scalar()["hashes"], F.col("hash")).cast("int"))
+    is_listed = F.get(listed.scalar()["values"], F.col("place") - 1) == F.col("value")
+    return placed.withColumn("name", F.when(is_listed, -F.col("place"))).drop("place")
+
+
 def _name(items: DataFrame, probes: DataFrame) -> DataFrame:
     """Replace ``value`` by an integer ``name`` that exactly the items with that value share.
 
@@ -95,17 +111,14 @@ def _name(items: DataFrame, probes: DataFrame) -> DataFrame:
     overload a bucket, so they get negative names from their own sort order and their items go anywhere.
     The probes thus affect which integer a value gets, but never which values share one.
     """
-    counts = probes.groupBy("value").count().where(F.col("count") >= _FREQUENT_PROBES)
-    frequent = counts.orderBy(F.desc("count"), "value").limit(_MAX_FREQUENT)
-    frequent = frequent.select("value", (-F.row_number().over(Window.orderBy("value"))).alias("name"))
-
     is_rare = F.isnull("name")
-    route = F.when(is_rare, F.xxhash64("value")).otherwise(F.xxhash64("row_key", "position", F.spark_partition_id()))
-    routed = items.join(F.broadcast(frequent), "value", "left").withColumns(
+    route = F.when(is_rare, F.col("hash")).otherwise(F.xxhash64("row_key", "position", F.spark_partition_id()))
+    routed = _with_frequent_names(items, probes).withColumns(
         {"bucket": F.pmod(route, F.lit(_SORT_BUCKETS)), "value": F.when(is_rare, F.col("value"))}
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("long")
-    return routed.withColumn("name", F.coalesce("name", rank * _SORT_BUCKETS + F.col("bucket"))).drop("value", "bucket")
+    named = routed.withColumn("name", F.coalesce("name", rank * _SORT_BUCKETS + F.col("bucket")))
+    return named.drop("value", "hash", "bucket")
 
 
 def _identities(levels: Sequence[DataFrame]) -> DataFrame:

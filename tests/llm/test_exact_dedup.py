@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast.llm import exact_dedup
 from reelcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -36,6 +37,26 @@ def test_texts_made_of_the_same_few_blocks_are_told_apart(spark, monkeypatch, bu
     assert bag(found, "doc_id", "keep_id", "group_size", "kept") == expected(rows)
 
 
+@pytest.fixture
+def items(spark):
+    """Two values with 1,000 copies each, and 500 values with two."""
+    return spark.range(3000).selectExpr("id AS row_key", "0 AS position", "if(id < 2000, id % 2, id div 2) AS value")
+
+
+def test_large_groups_of_copies_are_named_without_a_join(items, capsys):
+    named = exact_dedup._name(items, items)
+    named.explain()
+    assert "Join" not in capsys.readouterr().out
+    sizes = Counter(row.name for row in named.collect())
+    assert (sizes.pop(-1), sizes.pop(-2)) == (1000, 1000) and Counter(sizes.values()) == {2: 500}
+
+
+def test_values_with_the_hash_of_a_frequent_one_keep_their_own_names(items, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7))
+    pairs = set(exact_dedup._name(items.withColumn("content", F.col("value")), items)["content", "name"].collect())
+    assert len(pairs) == len({name for _, name in pairs}) == 502
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     assert bag(exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept") == expected(odd_rows())
